@@ -5,4 +5,13 @@ work is planned by Catalyst and runs on the executors. ``wordflow.jobs`` binds
 the functions to a folder of Parquet tables, one call per report.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers may not have this package on their path; the few functions
+# that run in Python workers (Arrow-batched UDFs, stream state handlers) are
+# shipped with the task by value instead of being imported there by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -86,3 +86,5 @@ SELECT u.team, count(*)::BIGINT AS pairs, avg(p.salary) AS avg_salary, max(p.sal
 FROM people p JOIN users u ON p.name = u.name
 GROUP BY u.team
 """
+
+COLUMN_TOTAL_SQL = "SELECT sum(salary)::BIGINT AS total, count(*)::BIGINT AS rows FROM people"

@@ -324,6 +324,7 @@ def windowed_word_counts(
 
 
 def _interval_micros(spark, interval: str) -> int:
+    """Length of a Spark interval literal such as ``"10 minutes"`` in microseconds."""
     return spark.range(1).select(
         F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {interval}"))
     ).first()[0]
@@ -407,41 +408,107 @@ def window_distinct_approx(
     return snapshots.read(stream.sparkSession)
 
 
-def source_sessions(
-    stream: DataFrame, out_dir: str, gap: str = "5 minutes", partitions: int | None = None
-) -> DataFrame:
+def _gap_micros(spark, gap: str) -> int:
+    return _interval_micros(spark, gap)
+
+
+def source_sessions(stream: DataFrame, out_dir: str, gap: str = "5 minutes") -> DataFrame:
     """Per feeder, arrivals cut into sessions at silences of ``gap`` or more.
 
-    Sessions are Spark session windows over the receive time: a session ends
-    ``gap`` after its last row. Updated sessions are merged into a table keyed
-    by ``source, session_start`` after every batch. Returns ``source,
-    session_start, session_end, rows, messages``.
+    A session starts at a feeder's first row and at every row that follows the
+    feeder's previous row by ``gap`` or more; it ends ``gap`` after its last
+    row. Returns ``source, session_start, session_end, rows, messages``
+    (distinct message ids).
+
+    Plan per micro-batch: rows are first reduced to one summary per feeder and
+    ``gap``-long time bucket (first and last arrival, row count). Two rows in
+    one bucket are less than ``gap`` apart, so sessions can only break between
+    buckets, and the ordered scan that finds the breaks runs over these
+    summaries plus the feeder's open session, whose number is set by the time
+    span and not by the data volume. Finished sessions are appended to
+    ``closed``; each feeder's open session is kept as one row in a versioned
+    table; the distinct (session, message id) pairs are appended to ``ids`` and
+    counted when the result is read.
     """
-    table = VersionedTable(
-        f"{out_dir}/table",
-        "source string, session_start timestamp_ntz, session_end timestamp_ntz, rows bigint, messages bigint",
-    )
-    arrivals = stream.select(
-        "source", "msg_id", wall_to_instant("received_ts").alias("arrival")
-    ).withWatermark("arrival", gap)
-    sessions = arrivals.groupBy("source", F.session_window("arrival", gap).alias("session")).agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("msg_id").alias("ids")
+    spark = stream.sparkSession
+    gap_us = _gap_micros(spark, gap)
+    closed, ids = f"{out_dir}/closed", f"{out_dir}/ids"
+    open_sessions = VersionedTable(
+        f"{out_dir}/open", "source string, session_start bigint, last_arrival bigint, rows bigint"
     )
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        rows = df.select(
-            "source",
-            instant_to_wall(F.col("session.start")).alias("session_start"),
-            instant_to_wall(F.col("session.end")).alias("session_end"),
-            F.col("rows").cast("bigint"),
-            F.size("ids").cast("bigint").alias("messages"),
-        )
-        _merge_changed(table, ["source", "session_start"])(rows, epoch_id)
+        arrivals = df.select(
+            "source", "msg_id", F.unix_micros(wall_to_instant("received_ts")).alias("t")
+        ).withColumn("bucket", F.floor(F.col("t") / F.lit(gap_us)))
+        kept = [arrivals.persist()]
+        try:
+            buckets = arrivals.groupBy("source", "bucket").agg(
+                F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("rows")
+            )
+            carried = open_sessions.previous(spark, epoch_id).select(
+                "source",
+                F.lit(None).cast("bigint").alias("bucket"),
+                F.col("session_start").alias("first"),
+                F.col("last_arrival").alias("last"),
+                "rows",
+            )
+            seq = buckets.unionByName(carried)
+            by_source = Window.partitionBy("source").orderBy("first", "last")
+            marked = seq.withColumn(
+                "brk",
+                F.when(
+                    (F.col("first") - F.lag("last").over(by_source)) < F.lit(gap_us), F.lit(0)
+                ).otherwise(F.lit(1)),
+            ).withColumn(
+                "sid",
+                F.sum("brk").over(by_source.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            )
+            kept.append(marked.persist())
+            sessions = marked.groupBy("source", "sid").agg(
+                F.min("first").alias("session_start"),
+                F.max("last").alias("last_arrival"),
+                F.sum("rows").cast("bigint").alias("rows"),
+            )
+            last_sid = Window.partitionBy("source")
+            sessions = sessions.withColumn("is_last", F.col("sid") == F.max("sid").over(last_sid))
+            kept.append(sessions.persist())
+            write_epoch(
+                sessions.where(~F.col("is_last")).select(
+                    "source", "session_start", "last_arrival", "rows"
+                ),
+                closed,
+                epoch_id,
+            )
+            bucket_sessions = marked.where(F.col("bucket").isNotNull()).join(
+                sessions.select("source", "sid", "session_start"), ["source", "sid"]
+            ).select("source", "bucket", "session_start")
+            write_epoch(
+                arrivals.join(bucket_sessions, ["source", "bucket"])
+                .select("source", "session_start", "msg_id")
+                .distinct(),
+                ids,
+                epoch_id,
+            )
+            open_sessions.write(sessions.where(F.col("is_last")), epoch_id)
+        finally:
+            for cached in kept:
+                cached.unpersist()
 
-    run_available(
-        sessions.writeStream.outputMode("update").foreachBatch(sink),
-        _checkpoint(out_dir),
-        spark=stream.sparkSession,
-        partitions=partitions,
+    run_available(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
+    spans = read_epochs(
+        spark, closed, "source string, session_start bigint, last_arrival bigint, rows bigint"
+    ).unionByName(open_sessions.read(spark))
+    messages = (
+        read_epochs(spark, ids, "source string, session_start bigint, msg_id bigint")
+        .distinct()
+        .groupBy("source", "session_start")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    return spans.join(messages, ["source", "session_start"], "left").select(
+        "source",
+        instant_to_wall(F.timestamp_micros("session_start")).alias("session_start"),
+        instant_to_wall(F.timestamp_micros(F.col("last_arrival") + F.lit(gap_us))).alias("session_end"),
+        "rows",
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
     )
-    return table.read(stream.sparkSession)

@@ -8,18 +8,34 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+# With several stateful operators allowed per query, Spark judges late rows
+# against the watermark of the previous batch. The queries here have one
+# stateful operator each and judge a batch's rows against the watermark
+# computed before that batch, so that mode is switched off while they start.
+SINGLE_OPERATOR = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Set the shuffle width a stateful query fixes in its checkpoint at first start."""
-    if partitions is None:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession, partitions: int | None, single_operator: bool = True):
+    """Settings a stateful query fixes at its first start: shuffle width, one operator."""
+    settings = dict(SINGLE_OPERATOR) if single_operator else {}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return _session_conf(spark, settings)
 
 
 def run_available(
@@ -28,16 +44,20 @@ def run_available(
     timeout_s: float = 3600,
     spark: SparkSession | None = None,
     partitions: int | None = None,
+    single_operator: bool = True,
 ) -> StreamingQuery:
     """Process everything available now, in micro-batches, then stop.
 
     Progress and state are kept under ``checkpoint``; running the same writer
-    again on it continues with the first batch not yet committed. Raises if the
+    again on it continues with the first batch not yet committed. Given the
+    session, the query starts with ``partitions`` state partitions and, unless
+    ``single_operator`` is false, judges late rows against the watermark
+    computed before each batch. Raises if the
     query fails or does not finish within ``timeout_s``.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if spark is not None:
-        with state_partitions(spark, partitions):
+        with state_partitions(spark, partitions, single_operator):
             query = writer.start()
     else:
         query = writer.start()

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Declared schema of a received line: the feeder's message id and name, the
 # send and receive times, the receive batch and the decoded line (null when
 # the line could not be decoded).
-LINE_FEED_SCHEMA = StructType.fromDDL(
-    "msg_id bigint, source string, sent_ts timestamp_ntz, received_ts timestamp_ntz, "
-    "batch_id bigint, value string"
+LINE_FEED_SCHEMA = StructType(
+    [
+        StructField("msg_id", LongType()),
+        StructField("source", StringType()),
+        StructField("sent_ts", TimestampNTZType()),
+        StructField("received_ts", TimestampNTZType()),
+        StructField("batch_id", LongType()),
+        StructField("value", StringType()),
+    ]
 )
 
 

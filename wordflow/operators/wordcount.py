@@ -27,7 +27,7 @@ from wordflow.functions.text import (
     line_words,
     strip_cr,
 )
-from wordflow.session import spread
+from wordflow.session import materialize, spread
 
 
 def _keys(by: Sequence[str | Column]) -> list[Column]:
@@ -103,9 +103,11 @@ def tfidf_per_file(lines: DataFrame, value: str = "value") -> DataFrame:
     word)``. File totals and document frequencies are aggregations joined back
     on their keys, so no task holds a whole file or a whole word's postings.
     """
-    per_file = word_counts(lines, by=["path"], value=value)
+    per_file = materialize(word_counts(lines, by=["path"], value=value), "tfidf-counts")
     file_totals = per_file.groupBy("path").agg(F.sum("cnt").alias("file_words"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Every file has at least one piece unless all its lines are blank, so the
+    # files are counted from the lines, not from the word counts.
     n_files = lines.select("path").distinct().count()
     scored = (
         per_file.join(file_totals, "path")
@@ -145,8 +147,9 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.002, value: str = "val
     The counts are exact (``est_cnt`` equals the true count), which is the
     tightest answer the report allows.
     """
-    total = spread(lines).agg(F.sum(F.size(line_tokens(value)))).first()[0] or 0
-    return word_counts(lines, value=value).where(F.col("cnt") >= F.lit(share * total)).select(
+    counts = materialize(word_counts(lines, value=value), "word-counts")
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    return counts.where(F.col("cnt") >= F.lit(share * total)).select(
         "word", F.col("cnt").alias("est_cnt")
     )
 
@@ -207,7 +210,10 @@ def vocabulary_growth(lines: DataFrame, value: str = "value") -> DataFrame:
     The running vocabulary is a window over the per-day rows only (one row per
     day), never over words.
     """
-    day_words = word_counts(lines, by=[landing_day().alias("day")], value=value).select("day", "word")
+    day_words = materialize(
+        word_counts(lines, by=[landing_day().alias("day")], value=value).select("day", "word"),
+        "day-words",
+    )
     first_seen = day_words.groupBy("word").agg(F.min("day").alias("day"))
     new_per_day = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
     words_per_day = day_words.groupBy("day").agg(F.count(F.lit(1)).alias("words"))

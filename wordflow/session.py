@@ -72,3 +72,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    input is scanned and tokenized once, the lineage is cut, and a lost
+    executor costs a re-read of the table instead of a recomputation.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

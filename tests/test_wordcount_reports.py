@@ -132,3 +132,22 @@ def test_line_length_quantiles_within_rank_error(small):
         assert ranks, row
         lo, hi = (row.q - 0.001) * n, (row.q + 0.001) * n
         assert any(lo - 1 <= r <= hi + 1 for r in ranks), row
+
+
+def test_document_word_count_totals(spark, small_tables):
+    from wordflow.jobs.text import document_word_count
+
+    counts = document_word_count(spark, small_tables)
+    got = {r.word: r.cnt for r in counts.collect()}
+    assert len(got) == 19435
+    assert sum(got.values()) == 79047
+    assert got[""] == 1246 and got["the"] == 3237
+    con = duck_views({"documents": os.path.join(small_tables, "documents.parquet")})
+    assert_same(counts, con, S.DOCUMENT_WORD_COUNT_SQL)
+
+
+def test_sum_by_key_on_line_items(spark, small_tables):
+    from wordflow.jobs.text import quantity_by_return_flag
+
+    con = duck_views({"lineitem": os.path.join(small_tables, "lineitem.parquet")})
+    assert_same(quantity_by_return_flag(spark, small_tables), con, S.QUANTITY_BY_RETURN_FLAG_SQL)

@@ -103,3 +103,15 @@ def near_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.word_vectors(_lines(spark, tables_dir))
+
+
+def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned word count over ``documents.text``, each document split into its lines."""
+    docs = read_table(spark, tables_dir, "documents")
+    return wordcount.word_counts(wordcount.text_lines(docs))
+
+
+def quantity_by_return_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items per return flag and their summed quantity: ``l_returnflag, rows, total``."""
+    items = read_table(spark, tables_dir, "lineitem")
+    return wordcount.sum_by_key(items, "l_returnflag", "l_quantity")

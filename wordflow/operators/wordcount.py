@@ -23,8 +23,9 @@ from wordflow.functions.text import (
     char_length,
     clean_word,
     line_tokens,
-    raw_tokens,
     line_words,
+    lines_of,
+    raw_tokens,
     strip_cr,
 )
 from wordflow.session import materialize, spread
@@ -290,3 +291,14 @@ def line_length_quantiles(
     return est.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("chars"))).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.chars").cast("int").alias("chars"))
+
+
+def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row ``value`` per line of multi-line texts; null texts give none."""
+    return docs.select(F.explode(lines_of(text)).alias("value"))
+
+
+def sum_by_key(df: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+    """Pair each row's key with its weight (1 by default) and add per key: ``key, rows, total``."""
+    w = F.col(weight) if weight else F.lit(1)
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.sum(w).alias("total"))

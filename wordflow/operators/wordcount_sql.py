@@ -160,3 +160,22 @@ SELECT CAST(r.p AS INTEGER) AS partition, count(l.line_id)::BIGINT AS rows
 FROM range(8) AS r(p) LEFT JOIN text_lines l ON l.line_id % 8 = r.p
 GROUP BY r.p
 """
+
+DOCUMENT_WORD_COUNT_SQL = r"""
+WITH lines AS (
+    SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS t FROM documents
+),
+tokens AS (
+    SELECT unnest(CASE WHEN t = '' THEN ['']
+                       WHEN rtrim(t, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(t, ' '), ' ') END) AS token
+    FROM lines
+)
+SELECT lower(regexp_replace(token, '[^a-zA-Z]', '', 'g')) AS word, count(*)::BIGINT AS cnt
+FROM tokens GROUP BY 1
+"""
+
+QUANTITY_BY_RETURN_FLAG_SQL = """
+SELECT l_returnflag, count(*)::BIGINT AS rows, sum(l_quantity) AS total
+FROM lineitem GROUP BY l_returnflag
+"""

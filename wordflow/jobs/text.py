@@ -115,3 +115,23 @@ def quantity_by_return_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line items per return flag and their summed quantity: ``l_returnflag, rows, total``."""
     items = read_table(spark, tables_dir, "lineitem")
     return wordcount.sum_by_key(items, "l_returnflag", "l_quantity")
+
+
+FIRST_CUTOFF = "2026-03-03 00:00:00"
+
+
+def incremental_word_count_upsert(spark: SparkSession, tables_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """Build the stored counts from files landed before ``first_cutoff``, then fold in the rest.
+
+    A third run finds no newer files and leaves the table as it is.
+    """
+    import datetime as dt
+
+    from wordflow.operators.incremental import IncrementalWordCount
+    from wordflow.session import fresh_dir
+
+    store = IncrementalWordCount(fresh_dir(spark, "word-count-store"))
+    lines = _lines(spark, tables_dir)
+    store.run(lines, until=dt.datetime.fromisoformat(first_cutoff))
+    store.run(lines)
+    return store.run(lines)

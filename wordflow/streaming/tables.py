@@ -60,7 +60,7 @@ class VersionedTable:
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The given version, or the latest committed one; empty if none."""
         v = self.latest(spark) if version is None else version
-        if v is None:
+        if v is None or v < 0:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
 

@@ -224,3 +224,16 @@ def test_throughput_and_source_counts(spark, hello_feed, scratch):
 def test_hourly_distinct_estimate(spark, hello_feed, scratch):
     got = L.window_distinct_approx(line_stream(spark, hello_feed), os.path.join(scratch, "h")).collect()
     assert [tuple(r) for r in got] == [(minutes(0), minutes(60), 5)]
+
+
+def test_keyed_table_reads_newest_row_per_key_across_compactions(spark, scratch):
+    from wordflow.streaming.tables import KeyedTable
+
+    table = KeyedTable(os.path.join(scratch, "kt"), "k string, v bigint", ["k"], compact_every=2)
+    for epoch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], []]):
+        table.write_changes(spark.createDataFrame(rows, "k string, v bigint"), epoch)
+    assert sorted(table.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert sorted(table.read(spark, upto=1).collect()) == [("a", 2), ("b", 1)]
+    # A retried batch (only the latest can be retried) replaces its own change set and base.
+    table.write_changes(spark.createDataFrame([("b", 7)], "k string, v bigint"), 4)
+    assert sorted(table.read(spark).collect()) == [("a", 2), ("b", 7), ("c", 1)]

@@ -22,7 +22,7 @@ from wordflow.functions.time import instant_to_wall, wall_to_instant
 from wordflow.session import child_names
 from wordflow.sinks.text import LAYOUTS, parse_counts
 from wordflow.streaming.runner import run_available
-from wordflow.streaming.tables import VersionedTable, read_epochs, write_epoch
+from wordflow.streaming.tables import KeyedTable, VersionedTable, read_epochs, write_epoch
 
 FEED_COLUMNS = ["msg_id", "source", "sent_ts", "received_ts", "batch_id", "value"]
 FEED_DDL = (
@@ -175,35 +175,20 @@ def running_word_counts(stream: DataFrame, out_dir: str, partitions: int | None
     return snapshots.read(stream.sparkSession)
 
 
-def _merge_changed(table: VersionedTable, keys: list[str]):
-    """``foreachBatch`` sink merging changed rows into a keyed versioned table.
-
-    Rows carry the new totals (update mode), so a retried batch writes the same
-    version again rather than adding twice; untouched keys are copied as they
-    are.
-    """
-
-    def sink(df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        changed = df.select(*[f.name for f in table.schema.fields])
-        kept = table.previous(spark, epoch_id).join(changed.select(*keys), keys, "left_anti")
-        table.write(kept.unionByName(changed), epoch_id)
-
-    return sink
-
-
 def running_counts_upsert(stream: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
     """Running raw-token totals merged into a table keyed by word.
 
-    After each batch only the words it touched are updated or inserted, with
-    ``cnt`` and ``last_batch_id``. Returns the table after the last batch.
+    Totals live in checkpointed state; after each batch only the words it
+    touched are written, with their new ``cnt`` and ``last_batch_id`` (update
+    mode emits new totals, so a retried batch writes the same rows again rather
+    than adding twice). Returns the table after the last batch.
     """
-    table = VersionedTable(f"{out_dir}/table", "word string, cnt bigint, last_batch_id bigint")
+    table = KeyedTable(f"{out_dir}/table", "word string, cnt bigint, last_batch_id bigint", ["word"])
     totals = _tokens(stream, "batch_id").groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt"), F.max("batch_id").alias("last_batch_id")
     )
     run_available(
-        totals.writeStream.outputMode("update").foreachBatch(_merge_changed(table, ["word"])),
+        totals.writeStream.outputMode("update").foreachBatch(table.write_changes),
         _checkpoint(out_dir),
         spark=stream.sparkSession,
         partitions=partitions,
@@ -212,11 +197,11 @@ def running_counts_upsert(stream: DataFrame, out_dir: str, partitions: int | Non
 
 
 def source_word_counts(stream: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
-    """Running raw-token totals per feeder: ``source, word, cnt``."""
-    table = VersionedTable(f"{out_dir}/table", "source string, word string, cnt bigint")
+    """Running raw-token totals per feeder, kept as a keyed table: ``source, word, cnt``."""
+    table = KeyedTable(f"{out_dir}/table", "source string, word string, cnt bigint", ["source", "word"])
     totals = _tokens(stream, "source").groupBy("source", "word").agg(F.count(F.lit(1)).alias("cnt"))
     run_available(
-        totals.writeStream.outputMode("update").foreachBatch(_merge_changed(table, ["source", "word"])),
+        totals.writeStream.outputMode("update").foreachBatch(table.write_changes),
         _checkpoint(out_dir),
         spark=stream.sparkSession,
         partitions=partitions,

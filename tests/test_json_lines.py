@@ -137,3 +137,17 @@ def test_sql_report_outputs(spark, small_tables, scratch):
     assert rep.bad_count == J.bad_lines(J.parse_person_lines(lines)).count()
     assert all(r.salary > 3500 for r in rep.high_earners.collect())
     assert rows_of(rep.schemas["users"].collect())[0][1] == "user_id"
+
+
+def test_json_lines_files_feed_the_loader(spark, scratch):
+    from wordflow.sources.files import read_json_lines
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write("\n".join(LINES[:3] + ["not json"]) + "\n")
+    lines = read_json_lines(spark, folder)
+    assert lines.columns == ["record_id", "file_name", "line"]
+    load = J.load_person_json(lines, os.path.join(scratch, "out"))
+    assert load.records.count() == 3 and load.quarantine.count() == 1
+    assert {r.file_name.split(":", 1)[1].lstrip("/") for r in load.records.collect()} == {os.path.join(folder, "a.json").lstrip("/")}

@@ -69,3 +69,11 @@ def test_split_matches_the_jdk_on_random_lines(spark):
 def test_clean_word_keeps_ascii_letters_lowercased(spark):
     df = spark.createDataFrame([("ÀbC-d9KZ",)], "t string")
     assert df.select(clean_word(F.col("t"))).first()[0] == "bcdz"
+
+
+def test_tokenize_gives_one_row_per_token(spark):
+    from wordflow.operators.wordcount import tokenize
+
+    df = spark.createDataFrame([(1, " a  b  "), (2, None), (3, "")], "id int, value string")
+    got = [(r.id, r.token) for r in tokenize(df, keep=["id"]).collect()]
+    assert got == [(1, ""), (1, "a"), (1, ""), (1, "b"), (3, "")]

@@ -35,6 +35,11 @@ def _keys(by: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in by]
 
 
+def tokenize(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``token`` per raw token of each line (null lines give none), with ``keep`` columns."""
+    return lines.select(*keep, F.explode(line_tokens(value)).alias("token"))
+
+
 def raw_token_counts(lines: DataFrame, by: Sequence[str | Column] = (), value: str = "value") -> DataFrame:
     """Occurrences of each raw token (per group of ``by``): ``*by, token, cnt``."""
     keys = _keys(by)

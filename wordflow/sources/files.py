@@ -19,3 +19,20 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table as stored; filters and column selections reach the scan."""
     return spark.read.parquet(path)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw JSON Lines files as rows ``record_id, file_name, line`` for strict parsing.
+
+    Nothing is parsed here: :mod:`wordflow.sources.json_lines` decides which
+    lines are records. ``record_id`` is unique within the read and the same for
+    the same files and split settings; it is assigned inside each split, so no
+    file is ever gathered into one task to number its lines.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )

@@ -55,11 +55,13 @@ def cooccurrence_rank(
         .repartition(parts, "src")
         .checkpoint()
     )
-    n = weight.count()
+    # Nodes come from the stored edge list, so the text is not read again.
+    nodes = shares.select(F.col("src").alias("word")).distinct()
+    n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "word string, rank double")
     base = (1.0 - damping) / n
-    ranks = weight.select(F.col("src").alias("word"), F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("word", F.lit(1.0 / n).alias("rank"))
     for i in range(1, iterations + 1):
         contrib = (
             shares.join(ranks.withColumnRenamed("word", "src"), "src")

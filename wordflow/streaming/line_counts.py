@@ -331,10 +331,14 @@ def late_rows(
     side = f"{out_dir}/late"
     marks = VersionedTable(f"{out_dir}/latest_sent", "latest bigint")
     delay_us = _interval_micros(spark, delay)
+    carried: dict[int, int | None] = {}
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        prev = marks.previous(spark, epoch_id).first()
-        prev_latest = prev["latest"] if prev else None
+        if epoch_id - 1 in carried:
+            prev_latest = carried[epoch_id - 1]
+        else:
+            prev = marks.previous(spark, epoch_id).first()
+            prev_latest = prev["latest"] if prev else None
         event = wall_to_instant("sent_ts")
         df.persist()
         try:
@@ -348,6 +352,8 @@ def late_rows(
         found = [t for t in (prev_latest, batch_latest) if t is not None]
         latest = max(found) if found else None
         marks.write(spark.createDataFrame([(latest,)], "latest bigint"), epoch_id)
+        carried.clear()
+        carried[epoch_id] = latest
 
     run_available(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
     return read_epochs(spark, side, FEED_DDL)

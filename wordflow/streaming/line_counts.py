@@ -63,7 +63,7 @@ def _read_text_by_batch(spark, path: str, layout: str, schema_ddl: str) -> DataF
 # Ingest
 
 
-def ingest_lines(stream: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
+def ingest_lines(stream: DataFrame, out_dir: str) -> DataFrame:
     """Append every received line with a value to ``<out_dir>/table``.
 
     Rows whose line could not be decoded (null value) go to

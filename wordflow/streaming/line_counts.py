@@ -15,7 +15,9 @@ receive batch lands as one file and the source takes one file per trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wordflow.functions.text import raw_tokens
 from wordflow.functions.time import instant_to_wall, wall_to_instant
@@ -31,8 +33,8 @@ FEED_DDL = (
 )
 
 
-def _tokens(stream: DataFrame, *keep: str) -> DataFrame:
-    return stream.select(*keep, F.explode(raw_tokens("value")).alias("word"))
+def _tokens(stream: DataFrame, *keep: str, words=raw_tokens) -> DataFrame:
+    return stream.select(*keep, F.explode(words("value")).alias("word"))
 
 
 def _checkpoint(out_dir: str) -> str:
@@ -153,15 +155,23 @@ def source_throughput(stream: DataFrame, out_dir: str) -> DataFrame:
 # Running counts kept in the state store
 
 
-def running_word_counts(stream: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
-    """Running raw-token totals; the whole table is published after every batch.
-
-    The totals live in checkpointed state. After each batch the complete table
-    is committed as a new version under ``<out_dir>/snapshots``; readers see the
-    latest committed version. Returns the final snapshot ``word, cnt``.
+def running_word_counts(
+    stream: DataFrame,
+    out_dir: str,
+    partitions: int | None = None,
+    words: Callable[[str], Column] = raw_tokens,
+) -> DataFrame:
+    """Running word totals; the whole table is published after every batch.
+
+    ``words`` maps the ``value`` column to the array of words a line counts:
+    raw tokens by default, or for example
+    :func:`wordflow.functions.text.line_words` for cleaned words of stored text
+    lines. The totals live in checkpointed state. After each batch the complete
+    table is committed as a new version under ``<out_dir>/snapshots``; readers
+    see the latest committed version. Returns the final snapshot ``word, cnt``.
     """
     snapshots = VersionedTable(f"{out_dir}/snapshots", "word string, cnt bigint")
-    totals = _tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = _tokens(stream, words=words).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def sink(df: DataFrame, epoch_id: int) -> None:
         snapshots.write(df, epoch_id)

@@ -38,3 +38,25 @@ def line_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
+
+
+def text_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    files_per_trigger: int = 1,
+    line_sep: str = "\n",
+) -> DataFrame:
+    """Stream the lines of text files landing under ``landing_dir``, oldest file first.
+
+    One row ``value`` per line, cut at ``line_sep`` only, as the batch reader
+    :func:`wordflow.sources.files.read_lines` does, so a CRLF file keeps its
+    ``\\r`` for the word rules to drop. Each micro-batch takes at most
+    ``files_per_trigger`` new files, which bounds its size when many files land
+    at once; a file is read whole in one micro-batch. The source is replayable:
+    on restart, files already committed in the checkpoint are skipped.
+    """
+    return (
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .option("lineSep", line_sep)
+        .text(landing_dir)
+    )

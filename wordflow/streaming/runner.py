@@ -14,6 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # computed before that batch, so that mode is switched off while they start.
 SINGLE_OPERATOR = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# State kept in RocksDB lives off the JVM heap and spills to local disk, so a
+# running vocabulary far larger than executor memory still fits; with changelog
+# checkpointing each batch uploads only the keys it changed instead of a
+# snapshot. Used when the session names no state store of its own.
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = {
+    STATE_STORE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @contextmanager
 def _session_conf(spark: SparkSession, settings: dict[str, str]):
@@ -31,8 +41,14 @@ def _session_conf(spark: SparkSession, settings: dict[str, str]):
 
 
 def state_partitions(spark: SparkSession, partitions: int | None, single_operator: bool = True):
-    """Settings a stateful query fixes at its first start: shuffle width, one operator."""
+    """Settings a stateful query fixes at its first start: shuffle width, one operator, state store.
+
+    The state store is RocksDB with changelog checkpointing unless the session
+    already names a provider.
+    """
     settings = dict(SINGLE_OPERATOR) if single_operator else {}
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        settings.update(ROCKSDB_STATE)
     if partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     return _session_conf(spark, settings)

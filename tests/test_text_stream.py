@@ -63,3 +63,14 @@ def test_restart_counts_only_new_files(spark, scratch):
     # "hello" occurs three times over the files, cleaned of case and punctuation.
     assert counts["hello"] == 3
     assert counts["world"] == 2
+
+
+def test_byte_bound_takes_at_least_one_file_per_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, FILES)
+    out = os.path.join(scratch, "out")
+    # A bound below every file's size gives one file per micro-batch.
+    final = running_word_counts(text_stream(spark, landing, bytes_per_trigger=1), out, words=line_words)
+    assert rows_of(final.collect()) == batch_counts(spark, landing, sorted(os.listdir(landing)))
+    snapshots = VersionedTable(f"{out}/snapshots", "word string, cnt bigint")
+    assert len(snapshots.versions(spark)) == len(FILES)

@@ -74,3 +74,15 @@ def test_byte_bound_takes_at_least_one_file_per_batch(spark, scratch):
     assert rows_of(final.collect()) == batch_counts(spark, landing, sorted(os.listdir(landing)))
     snapshots = VersionedTable(f"{out}/snapshots", "word string, cnt bigint")
     assert len(snapshots.versions(spark)) == len(FILES)
+
+
+def test_kept_snapshots_are_the_newest_and_the_final_table_is_whole(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, FILES)
+    out = os.path.join(scratch, "out")
+    final = running_word_counts(
+        text_stream(spark, landing, files_per_trigger=1), out, words=line_words, keep_snapshots=2
+    )
+    assert rows_of(final.collect()) == batch_counts(spark, landing, sorted(os.listdir(landing)))
+    snapshots = VersionedTable(f"{out}/snapshots", "word string, cnt bigint")
+    assert snapshots.versions(spark) == [len(FILES) - 2, len(FILES) - 1]

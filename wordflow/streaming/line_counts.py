@@ -160,6 +160,7 @@ def running_word_counts(
     out_dir: str,
     partitions: int | None = None,
     words: Callable[[str], Column] = raw_tokens,
+    keep_snapshots: int | None = None,
 ) -> DataFrame:
     """Running word totals; the whole table is published after every batch.
 
@@ -168,9 +169,11 @@ def running_word_counts(
     :func:`wordflow.functions.text.line_words` for cleaned words of stored text
     lines. The totals live in checkpointed state. After each batch the complete
     table is committed as a new version under ``<out_dir>/snapshots``; readers
-    see the latest committed version. Returns the final snapshot ``word, cnt``.
+    see the latest committed version. Each snapshot holds the whole vocabulary,
+    so a long-running stream should set ``keep_snapshots`` to retain only the
+    newest ones this run wrote. Returns the final snapshot ``word, cnt``.
     """
-    snapshots = VersionedTable(f"{out_dir}/snapshots", "word string, cnt bigint")
+    snapshots = VersionedTable(f"{out_dir}/snapshots", "word string, cnt bigint", keep=keep_snapshots)
     totals = _tokens(stream, words=words).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def sink(df: DataFrame, epoch_id: int) -> None:

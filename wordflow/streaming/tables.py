@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wordflow.session import child_names, path_exists
+from wordflow.session import child_names, path_exists, remove_written
 
 
 def write_epoch(df: DataFrame, table: str, epoch_id: int, fmt: str = "parquet") -> None:
@@ -36,11 +36,21 @@ def read_epochs(spark: SparkSession, table: str, schema: StructType | str) -> Da
 
 
 class VersionedTable:
-    """A table stored as one committed full version per micro-batch."""
+    """A table stored as one committed full version per micro-batch.
 
-    def __init__(self, path: str, schema: StructType | str):
+    With ``keep`` set, each write removes versions that this object wrote
+    earlier in the same run beyond the newest ``keep`` of them, so a long
+    stream publishing full snapshots holds a bounded number of them. Versions
+    written by earlier runs are left as they are.
+    """
+
+    def __init__(self, path: str, schema: StructType | str, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep must be at least 2: a retried batch reads the version before it")
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def _listed(self, spark: SparkSession) -> list[int]:
         return sorted(int(n[2:]) for n in child_names(spark, self.path) if n.startswith("v="))
@@ -76,6 +86,13 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/v={epoch_id}"
         )
+        if epoch_id not in self._written:
+            self._written.append(epoch_id)
+        if self.keep is not None:
+            newest = sorted(self._written)
+            for v in newest[: -self.keep]:
+                remove_written(df.sparkSession, f"{self.path}/v={v}")
+                self._written.remove(v)
 
 
 class KeyedTable:

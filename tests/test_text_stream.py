@@ -86,3 +86,10 @@ def test_kept_snapshots_are_the_newest_and_the_final_table_is_whole(spark, scrat
     assert rows_of(final.collect()) == batch_counts(spark, landing, sorted(os.listdir(landing)))
     snapshots = VersionedTable(f"{out}/snapshots", "word string, cnt bigint")
     assert snapshots.versions(spark) == [len(FILES) - 2, len(FILES) - 1]
+
+
+def test_a_retry_always_finds_the_version_before_it(scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        VersionedTable(os.path.join(scratch, "t"), "word string, cnt bigint", keep=1)

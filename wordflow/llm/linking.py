@@ -2,85 +2,111 @@
 
 A similarity join finds candidates through an inverted index: items posted under the
 same key may be linked. Comparing every two items of a key takes the square of its
-length, so a key shared by many near copies is settled through leaders instead: all
-items of a key are compared with one of them, and links found under any key merge
-items into classes. Only keys that still hold several classes go on, with more
-leaders each time, until every two items of a key are compared or in one class.
+length, so keys are settled in two steps:
+
+1. Every item of a key is compared with one leader. The links found merge items into
+   classes, which settles the keys of near copies, however long they are.
+2. Keys that still hold several classes join their items into clusters. In each
+   cluster, the items outside its largest class are compared with all of its items,
+   in blocks of bounded size, by an exact set-at-a-time join inside the block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wordflow.operators.components import connected_components
 from wordflow.session import materialize
 
-WIDER = 8
+BLOCK = 2000
 
 
-def linked_classes(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Classes of items connected by confirmed links; items without a link are left out.
+def linked_classes(
+    postings: DataFrame,
+    likely: Callable[[DataFrame], DataFrame],
+    contents: Callable[[DataFrame], DataFrame],
+    linked: Callable[[Column, Column], Column],
+    across: Callable[[pd.Series, pd.Series], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """Classes of items connected by links; items without a link may be left out.
 
     ``postings`` has ``key``, ``id`` (64-bit integers) and ``leads``; two items are
-    candidates if they share a key under which one of them leads. ``confirm`` takes
-    distinct pairs ``a`` < ``b`` and returns those that are linked. Returns ``id`` and
-    ``component``, the smallest id of the class.
-
-    Leaders are picked and joined by key with plain aggregates and joins, so a key
-    that holds a large share of all items is reduced before the shuffle and its join
-    partition can be split.
+    candidates if they share a key under which one of them leads. ``likely`` drops
+    pairs (``a`` < ``b``) that a cheap test rules out, ``contents`` gives ``id`` and
+    ``content`` of given ids, ``linked`` says whether two contents are linked, and
+    ``across`` returns the positions of all linked pairs between two lists of
+    contents. Returns ``id`` and ``component``, the smallest id of the class.
     """
-    links: list[DataFrame] = []
-    classes, width = None, 1
-    live = postings.select("key", "id", "leads", F.col("id").alias("component"))
-    while True:
-        share = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(width))
-        open_keys = (
-            live.groupBy("key")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("leads").alias("led"))
-            .where("low < high AND led")
-            .select("key")
-        )
-        if width > 1:
-            live = materialize(live.join(open_keys, "key"), "open-postings")
-            if live.isEmpty():
-                break
-            leaders = live.where("leads").groupBy("key", share.alias("share")).agg(
-                F.min(F.struct("id", "component")).alias("leader")
-            )
-        else:
-            leaders = (
-                live.groupBy("key")
-                .agg(
-                    F.min(F.when(F.col("leads"), F.struct("id", "component"))).alias("leader"),
-                    F.min("id").alias("low"),
-                    F.max("id").alias("high"),
-                )
-                .where("low < high AND leader IS NOT NULL")
-            )
-        # Written before the join, so that both sides are shuffled for it alone and a hot key can be split.
-        leaders = materialize(
-            leaders.select("key", F.col("leader.id").alias("lead_id"), F.col("leader.component").alias("lead_of")),
-            "leaders",
-        )
-        met = materialize(live.join(leaders, "key"), "led-postings")
-        pairs = (
-            met.where("component <> lead_of")
-            .select(F.least("id", "lead_id").alias("a"), F.greatest("id", "lead_id").alias("b"))
-            .distinct()
-        )
-        links.append(materialize(confirm(pairs).select("a", "b"), "links"))
-        classes = materialize(connected_components(reduce(DataFrame.union, links)), "classes")
-        # A leader has met every item of its key, so it leaves the list.
-        live = (
-            met.groupBy("key", "id")
-            .agg(F.max("leads").alias("leads"), F.max(F.col("id") == F.col("lead_id")).alias("done"))
-            .where("NOT done")
-            .join(classes, "id", "left")
-            .select("key", "id", "leads", F.coalesce("component", "id").alias("component"))
-        )
-        width *= WIDER
-    return classes
+    # Written before the join, so that both sides are shuffled for it alone and a hot key can be split.
+    leaders = materialize(
+        postings.groupBy("key")
+        .agg(F.min(F.when(F.col("leads"), F.col("id"))).alias("leader"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .where("low < high AND leader IS NOT NULL")
+        .select("key", "leader"),
+        "leaders",
+    )
+    met = materialize(postings.join(leaders, "key").where("id <> leader").select("key", "id", "leader"), "led-postings")
+    pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    pairs = materialize(likely(pairs).select("a", "b"), "likely-pairs")
+    found = materialize(contents(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "contents")
+    for end in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("id").alias(end), F.col("content").alias(f"content_{end}")), end)
+    links = materialize(pairs.where(linked(F.col("content_a"), F.col("content_b"))).select("a", "b"), "links")
+    classes = materialize(connected_components(links), "classes")
+
+    # The leader has met all items of its key; the others are still open if they are in several classes.
+    placed = met.join(classes, "id", "left").select("key", "id", "leader", F.coalesce("component", "id").alias("class"))
+    unsettled = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    ties = materialize(placed.join(unsettled.select("key"), "key").select("id", "leader", "class").distinct(), "open-items")
+    if ties.isEmpty():
+        return classes
+    clusters = connected_components(ties.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    items = materialize(
+        clusters.select("id", F.col("component").alias("cluster"))
+        .join(classes, "id", "left")
+        .select("id", "cluster", F.coalesce("component", "id").alias("class")),
+        "clusters",
+    )
+    more = _links_in_clusters(items, contents, across)
+    both = materialize(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), "all-links")
+    return connected_components(both)
+
+
+def _links_in_clusters(
+    items: DataFrame, contents: Callable, across: Callable[[pd.Series, pd.Series], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """Links between items of different classes in one cluster, one per item and class met."""
+    sizes = items.groupBy("cluster", "class").agg(F.count(F.lit(1)).alias("n"))
+    sizes = materialize(
+        sizes.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("core")), "cluster-sizes"
+    )
+    bins = 1 + sizes.agg(F.sum("n")).first()[0] // BLOCK
+    # A link holds wherever it is found, so small clusters share a block.
+    place = F.when(F.col("n") > BLOCK, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)) - bins)
+    placed = items.join(sizes, "cluster").select(
+        "id",
+        "class",
+        place.alias("place"),
+        (F.col("class") != F.col("core.class")).alias("asks"),
+        F.ceil(F.col("n") / BLOCK).alias("blocks"),
+        F.ceil((F.col("n") - F.col("core.n")) / BLOCK).alias("asking"),
+    )
+    placed = materialize(placed.where("asking > 0").join(contents(placed.select("id")), "id"), "cluster-contents")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(own))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.select("place", block.alias(own), every.alias(other), "id", "class", "content")
+
+    def join(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        i, j = across(left["content"], right["content"]) if len(left) and len(right) else ([], [])
+        out = pd.DataFrame({"a": left["id"].to_numpy()[i], "b": right["id"].to_numpy()[j], "of": right["class"].to_numpy()[j]})
+        return out[left["class"].to_numpy()[i] != out["of"]].drop_duplicates(["a", "of"])[["a", "b"]]
+
+    keys = ["place", "asking", "blocks"]
+    asking = dealt(placed.where("asks"), "asking", "blocks").groupBy(*keys)
+    return asking.cogroup(dealt(placed, "blocks", "asking").groupBy(*keys)).applyInPandas(join, "a long, b long")

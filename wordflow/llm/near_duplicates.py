@@ -18,8 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wordflow.llm.linking import linked_classes
 from wordflow.llm.textarrays import mix, parts, text_bytes, word_hashes, words
@@ -88,7 +89,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for part in parts(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part)))], names=["id", "members"])
+            yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part)))], names=["id", "content"])
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -112,7 +113,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature")),
         "distinct-sets",
     )
-    classes = linked_classes(prefix_postings(sets), lambda pairs: _confirmed(pairs, sets, texts))
+    classes = linked_classes(
+        prefix_postings(sets),
+        likely=lambda pairs: _agreeing(pairs, sets),
+        contents=lambda ids: texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(
+            _sets, "id long, content array<long>"
+        ),
+        linked=_linked,
+        across=linked_across,
+    )
     groups = materialize(
         sets.join(classes, "id", "left").select(
             "set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id")
@@ -136,21 +145,34 @@ def prefix_postings(sets: DataFrame) -> DataFrame:
     ).select("at.key", "id", F.lit(True).alias("leads"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that are linked by their full sets."""
+def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose sizes allow a link and whose signatures agree often enough."""
     for end in ("a", "b"):
         own = sets.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("signature").alias(f"s_{end}"))
         pairs = pairs.join(own, end)
     agreements = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
-    likely = materialize(
-        pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-        .where(agreements >= AGREEMENTS)
-        .select("a", "b"),
-        "likely-pairs",
-    )
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    members = materialize(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, members array<long>"), "members")
-    for end in ("a", "b"):
-        likely = likely.join(members.select(F.col("id").alias(end), F.col("members").alias(f"m_{end}")), end)
-    common = F.size(F.array_intersect("m_a", "m_b"))
-    return likely.where(100 * common >= PERCENT * (F.size("m_a") + F.size("m_b") - common)).select("a", "b")
+    return pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).where(agreements >= AGREEMENTS)
+
+
+def _linked(a: Column, b: Column) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= PERCENT * (F.size(a) + F.size(b) - common)
+
+
+def linked_across(left: pd.Series, right: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """All linked pairs between two lists of sets, counted through an inverted list of the right ones."""
+    sizes = np.array([len(s) for s in right])
+    values = np.concatenate(right.to_numpy())
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], np.repeat(np.arange(len(right)), sizes)[order]
+    rows, columns = [], []
+    for i, members in enumerate(left):
+        starts, ends = np.searchsorted(values, members, "left"), np.searchsorted(values, members, "right")
+        spans = [owners[s:e] for s, e in zip(starts[starts < ends], ends[starts < ends])]
+        if spans:
+            common = np.bincount(np.concatenate(spans), minlength=len(right))
+            met = np.flatnonzero(100 * common >= PERCENT * (len(members) + sizes - common))
+            rows.append(np.full(len(met), i))
+            columns.append(met)
+    none = np.zeros(0, dtype=np.int64)
+    return np.concatenate([none, *rows]), np.concatenate([none, *columns])

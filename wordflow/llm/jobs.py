@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wordflow.llm import near_duplicates as near
+from wordflow.llm import language_id, near_duplicates as near, quality
 from wordflow.session import read_table
 
+GOOD_QUALITY = 0.3
+
+
+def _fold(folds: int, held_out: int) -> Column:
+    """Whether a document is in the fold kept out of training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, by distinct five-word runs."""
     return near.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", _fold(4, 2))
+    model = language_id.train_language_model(documents.where("NOT held_out"))
+    return language_id.identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_fold(5, 0))
+    scored = quality.score_quality(documents, quality.train_quality_model(documents, labels))
+    return scored.select(
+        "doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wordflow.llm import language_id, near_duplicates as near, quality
-from wordflow.session import read_table
+from wordflow.llm import decontamination, language_id, licences, line_duplicates, mixing, near_duplicates as near, nearest, quality, suffix_tree, warc
+from wordflow.session import fresh_dir, read_table
 
 GOOD_QUALITY = 0.3
 
@@ -35,3 +35,56 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a language model of four fifths of the documents predicts every one of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = suffix_tree.score_texts(documents, documents.where(~_fold(5, 1)))
+    return scored.withColumn("held_out", _fold(5, 1))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their place."""
+    return licences.licence_notices(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, as they are or with other values."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes; labelled good texts go first."""
+    return mixing.mix_sources(*rated(read_table(spark, tables_dir, "documents"), spark, tables_dir))
+
+
+def rated(documents: DataFrame, spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Column]:
+    """Documents with their sampling weight: 1 if labelled good, 1/4 if bad, 1/2 if not labelled."""
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
+    weight = F.when(F.col("_quality") == 1, 1.0).when(F.col("_quality") == 0, 0.25).otherwise(0.5)
+    sizes = documents.select("doc_id", "source", "text")
+    return sizes.join(labels, "doc_id", "left"), weight
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a web archive and list the records read back from it."""
+    path = fresh_dir(spark, "archive")
+    warc.write_archive(read_table(spark, tables_dir, "pages"), path)
+
+    def page(uri: str) -> Column:
+        return F.substring_index(uri, ":", -1).cast("long")
+
+    return warc.read_archive(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the documents with their classes of nearly equal lines."""
+    return line_duplicates.line_duplicates(read_table(spark, tables_dir, "documents"))

@@ -52,7 +52,9 @@ def linked_classes(
     met = materialize(postings.join(leaders, "key").where("id <> leader").select("key", "id", "leader"), "led-postings")
     pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     pairs = materialize(likely(pairs).select("a", "b"), "likely-pairs")
-    found = materialize(contents(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "contents")
+    # Written first, so that Spark knows whether the ids are few enough to be sent to the texts.
+    ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "content-ids")
+    found = materialize(contents(ids), "contents")
     for end in ("a", "b"):
         pairs = pairs.join(found.select(F.col("id").alias(end), F.col("content").alias(f"content_{end}")), end)
     links = materialize(pairs.where(linked(F.col("content_a"), F.col("content_b"))).select("a", "b"), "links")
@@ -95,7 +97,8 @@ def _links_in_clusters(
         F.ceil(F.col("n") / BLOCK).alias("blocks"),
         F.ceil((F.col("n") - F.col("core.n")) / BLOCK).alias("asking"),
     )
-    placed = materialize(placed.where("asking > 0").join(contents(placed.select("id")), "id"), "cluster-contents")
+    placed = materialize(placed.where("asking > 0"), "open-clusters")
+    placed = materialize(placed.join(contents(placed.select("id")), "id"), "cluster-contents")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(own))

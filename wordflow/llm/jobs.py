@@ -56,15 +56,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes; labelled good texts go first."""
-    return mixing.mix_sources(*rated(read_table(spark, tables_dir, "documents"), spark, tables_dir))
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), quality_ratings(spark, tables_dir))
 
 
-def rated(documents: DataFrame, spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Column]:
-    """Documents with their sampling weight: 1 if labelled good, 1/4 if bad, 1/2 if not labelled."""
-    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("_quality"))
-    weight = F.when(F.col("_quality") == 1, 1.0).when(F.col("_quality") == 0, 0.25).otherwise(0.5)
-    sizes = documents.select("doc_id", "source", "text")
-    return sizes.join(labels, "doc_id", "left"), weight
+def quality_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling weights of labelled documents: 2 for good ones, 1/2 for bad ones."""
+    rating = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
+    return read_table(spark, tables_dir, "labels").select("doc_id", rating.alias("rating"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

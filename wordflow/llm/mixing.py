@@ -49,22 +49,23 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Da
     return rows.withColumn("target", target).drop("weight", "room", "full")
 
 
-def mix_sources(documents: DataFrame, quality: Column | None = None, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+def mix_sources(documents: DataFrame, ratings: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Reads ``doc_id``, ``source`` and ``text``, and ``quality``, a positive number per
-    row (1 where null or not given): a document of weight 2 tends to be taken before
-    one of weight 1. Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``
+    Reads ``doc_id``, ``source`` and ``text``. ``ratings`` has a positive ``rating`` by
+    ``doc_id`` for some of them (1 for the others): a document rated 2 tends to be taken
+    before one rated 1. Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``
     (both of its source), ``taken`` (words taken, repeats counted) and ``copies``.
     The document at the end of a selection is taken if that brings the source nearer to
     its target. Documents without words are never taken. Rows without ``doc_id`` or
     ``source`` take part like others.
     """
+    # Texts are reduced to their sizes before anything is shuffled.
+    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    rated = sizes.join(ratings.groupBy("doc_id").agg(F.max("rating").alias("rating")), "doc_id", "left")
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) + 0.5) / float(1 << 53)
-    key = -F.log(chance) / F.coalesce(quality if quality is not None else F.lit(None), F.lit(1.0))
-    docs = materialize(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "document-sizes"
-    )
+    key = -F.log(chance) / F.coalesce("rating", F.lit(1.0))
+    docs = materialize(rated.select("doc_id", "source", "size", key.alias("key")), "document-keys")
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = materialize(source_targets(sources, weights).withColumnRenamed("source", "of"), "source-targets")
     placed = docs.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(

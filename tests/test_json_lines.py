@@ -151,3 +151,9 @@ def test_json_lines_files_feed_the_loader(spark, scratch):
     load = J.load_person_json(lines, os.path.join(scratch, "out"))
     assert load.records.count() == 3 and load.quarantine.count() == 1
     assert {r.file_name.split(":", 1)[1].lstrip("/") for r in load.records.collect()} == {os.path.join(folder, "a.json").lstrip("/")}
+
+
+def test_integer_of_many_digits_is_still_json():
+    from wordflow.functions.json_values import parse_object
+
+    assert parse_object('{"salary": -' + "9" * 5000 + "}")["salary"] < -(2**63)

@@ -66,7 +66,7 @@ def test_batch_word_counts_write_one_folder_per_batch(spark, hello_feed, scratch
     assert rows_of(got.collect()) == rows_of(
         [(0, "hello", 2), (0, "spark", 1), (1, "Hello", 1), (1, "", 1), (1, "spark", 1), (2, "world", 1), (2, "hello", 1)]
     )
-    with open(next(p for p in _files(prefix + "/batch_id=1"))) as f:
+    with open(next(p for p in _files(prefix + "/batch_id=1/epoch=1"))) as f:
         assert sorted(f.read().split("\n")[:-1]) == ["1 : ", "1 : Hello", "1 : spark"]
 
 
@@ -237,3 +237,47 @@ def test_keyed_table_reads_newest_row_per_key_across_compactions(spark, scratch)
     # A retried batch (only the latest can be retried) replaces its own change set and base.
     table.write_changes(spark.createDataFrame([("b", 7)], "k string, v bigint"), 4)
     assert sorted(table.read(spark).collect()) == [("a", 2), ("b", 7), ("c", 1)]
+
+
+def test_batch_landing_as_two_files_counts_like_one(spark, scratch):
+    rows = [row(1, "a a b"), row(2, "a c"), row(2, "a c")]
+
+    def reports(name, files):
+        folder = os.path.join(scratch, name)
+        for i, part in enumerate(files):
+            land(os.path.join(folder, str(i)), {0: part, 1: [row(3, "a d")]} if i == len(files) - 1 else {0: part})
+        os.makedirs(os.path.join(folder, "all"))
+        n = 0
+        for b in (0, 1):
+            for i in range(len(files)):
+                source = os.path.join(folder, str(i), f"batch_id={b}", "part.parquet")
+                if os.path.exists(source):
+                    table = pq.read_table(source, partitioning=None).append_column("batch_id", pa.array([b] * pq.read_metadata(source).num_rows))
+                    target = os.path.join(folder, "all", f"{n}.parquet")
+                    pq.write_table(table, target)
+                    os.utime(target, (1_700_000_000 + n,) * 2)
+                    n += 1
+        feed = lambda: line_stream(spark, os.path.join(folder, "all"))
+        seed = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
+        return [
+            rows_of(L.batch_word_counts(feed(), f"{folder}-counts").collect()),
+            rows_of(L.top_words_per_batch(feed(), f"{folder}-top").collect()),
+            rows_of(L.source_throughput(feed(), f"{folder}-throughput").collect()),
+            rows_of(L.new_words_per_batch(feed(), f"{folder}-new").collect()),
+            rows_of(S.seeded_occurrence_counts(feed(), seed, f"{folder}-seeded", f"{folder}-state").collect()),
+        ]
+
+    once, twice = reports("once", [rows]), reports("twice", [rows[:2], rows[2:]])
+    assert once == twice
+    assert once[0] == rows_of([(0, "a", 4), (0, "b", 1), (0, "c", 2), (1, "a", 1), (1, "d", 1)])
+    assert once[2] == rows_of([(0, "feeder-1", 3, 2, 0, 7), (1, "feeder-1", 1, 1, 0, 2)])
+
+
+def test_file_with_an_old_date_is_counted(spark, scratch):
+    landing = land(os.path.join(scratch, "landing"), {0: [row(1, "new")]})
+    L.batch_word_counts(line_stream(spark, landing), f"{scratch}/counts")
+    land(landing, {1: [row(2, "old")], 2: [row(3, "newer")]})
+    late = os.path.join(landing, "batch_id=1", "part.parquet")
+    os.utime(late, (time.time() - 30 * 86400,) * 2)
+    counts = L.batch_word_counts(line_stream(spark, landing), f"{scratch}/counts")
+    assert rows_of(counts.collect()) == rows_of([(0, "new", 1), (1, "old", 1), (2, "newer", 1)])

@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wordflow.operators.wordcount import adjacent_pairs, non_empty_words
-from wordflow.session import shared_dir, spread
+from wordflow.session import shared_dir
 
 
 def cooccurrence_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     """Undirected adjacency weights as directed rows ``src, dst, w`` (both ways)."""
     pairs = (
-        spread(lines)
+        lines
         .select(F.explode(adjacent_pairs(non_empty_words(value))).alias("p"))
         .select(F.col("p.first").alias("a"), F.col("p.second").alias("b"))
         .where(F.col("a") != F.col("b"))

@@ -191,7 +191,7 @@ def team_score_stats(users: DataFrame) -> DataFrame:
     present = F.filter(F.col("scores"), lambda x: x.isNotNull())
     per_user = users.select(
         "team",
-        F.coalesce(F.size(present), F.lit(0)).alias("_n"),
+        F.when(present.isNotNull(), F.size(present)).otherwise(0).alias("_n"),
         F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("_s"),
         F.array_min(present).alias("_min"),
         F.array_max(present).alias("_max"),

@@ -7,7 +7,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from wordflow.operators.wordcount import non_empty_words
-from wordflow.session import spread
 
 
 def word_vectors(
@@ -21,18 +20,18 @@ def word_vectors(
 ) -> DataFrame:
     """A vector for every non-empty cleaned word: ``word, vector`` (array<double>).
 
-    Each line is one sentence of its non-empty cleaned words, in order; long
-    lines are cut into sentences of at most 1000 words by Word2Vec, never
-    truncated. Training is distributed over the input partitions. Word2Vec keeps
+    Each line is one sentence of its non-empty cleaned words, in order,
+    however long. Training is distributed over the input partitions. Word2Vec keeps
     its vocabulary (words seen at least ``min_count`` times) and the vector
     table on the driver and broadcasts them, so their size is vocabulary times
     ``vector_size``.
     """
-    sentences = spread(lines).select(non_empty_words(value).alias("words")).where(F.size("words") > 0)
+    sentences = lines.select(non_empty_words(value).alias("words")).where(F.size("words") > 0)
     parts = max(1, sentences.rdd.getNumPartitions())
     model = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,
+        maxSentenceLength=2**31 - 1,
         minCount=min_count,
         maxIter=iterations,
         seed=seed,

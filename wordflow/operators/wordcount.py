@@ -28,7 +28,7 @@ from wordflow.functions.text import (
     raw_tokens,
     strip_cr,
 )
-from wordflow.session import materialize, spread
+from wordflow.session import materialize
 
 
 def _keys(by: Sequence[str | Column]) -> list[Column]:
@@ -45,7 +45,7 @@ def raw_token_counts(lines: DataFrame, by: Sequence[str | Column] = (), value: s
     keys = _keys(by)
     # The line without its CR is projected once, so the split below reads it
     # instead of re-evaluating the regex in each branch of the token rule.
-    stripped = spread(lines).select(*keys, strip_cr(value).alias("_text"))
+    stripped = lines.select(*keys, strip_cr(value).alias("_text"))
     exploded = stripped.select(*stripped.columns[:-1], F.explode(raw_tokens("_text")).alias("token"))
     names = exploded.columns[:-1]
     return exploded.groupBy(*names, "token").agg(F.count(F.lit(1)).alias("cnt"))
@@ -143,7 +143,7 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, value: str = "val
     keeps one fixed-size sketch, so nothing per word is shuffled. The same input
     gives the same estimate.
     """
-    words = spread(lines).select(F.explode(line_words(value)).alias("word"))
+    words = lines.select(F.explode(line_words(value)).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("words_estimate"))
 
 
@@ -194,7 +194,7 @@ def non_empty_words(value: Column | str) -> Column:
 
 def bigram_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adjacent non-empty cleaned word pairs within lines: ``first, second, cnt``."""
-    pairs = spread(lines).select(F.explode(adjacent_pairs(non_empty_words(value))).alias("p"))
+    pairs = lines.select(F.explode(adjacent_pairs(non_empty_words(value))).alias("p"))
     return pairs.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -243,7 +243,7 @@ def duplicate_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Counted per (text, path) first, then per text, so a text repeated in a huge
     number of rows or files is reduced map-side at both steps.
     """
-    per_file = spread(lines).groupBy(strip_cr(value).alias("text"), "path").agg(
+    per_file = lines.groupBy(strip_cr(value).alias("text"), "path").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id")
     )
     return (
@@ -262,7 +262,7 @@ def file_line_stats(lines: DataFrame, value: str = "value") -> DataFrame:
     text = strip_cr(value)
     chars = char_length(text)
     return (
-        spread(lines)
+        lines
         .select("path", "landed_ts", F.col(value).alias("_v"), text.alias("_t"), chars.alias("_c"))
         .groupBy("path")
         .agg(
@@ -290,7 +290,7 @@ def line_length_quantiles(
     the rank error is at most n/10000.
     """
     qs = [float(q) for q in quantiles]
-    est = spread(lines).agg(
+    est = lines.agg(
         F.percentile_approx(char_length(strip_cr(value)), qs, accuracy).alias("v")
     )
     return est.select(

@@ -1,4 +1,4 @@
-"""Session helpers: table paths, shared work folders and input spreading."""
+"""Session helpers: table paths and shared work folders."""
 
 from __future__ import annotations
 
@@ -40,20 +40,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/wordflow/{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A small table stored as a single Parquet row group reads as one partition;
-    exploding lines in that one task leaves the other cores idle. Large inputs
-    already have many splits and are returned unchanged, so no shuffle is added
-    where the scan is parallel anyway.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -16,9 +16,9 @@ LAYOUTS = {
 # Patterns that read the layouts back; words may hold commas, so the count is
 # taken from the end of the line.
 PARSERS = {
-    "csv": ("^(.*),(-?[0-9]+)$", 1, 2),
-    "arrow": ("^(-?[0-9]+) : (.*)$", 2, 1),
-    "tuple": ("^\\((.*),(-?[0-9]+)\\)$", 1, 2),
+    "csv": ("(?s)^(.*),(-?[0-9]+)$", 1, 2),
+    "arrow": ("(?s)^(-?[0-9]+) : (.*)$", 2, 1),
+    "tuple": ("(?s)^\\((.*),(-?[0-9]+)\\)$", 1, 2),
 }
 
 

@@ -9,8 +9,8 @@ committed batches are neither lost nor repeated.
 
 Raw tokens are those of :func:`wordflow.functions.text.raw_tokens` (split at
 single spaces, case and punctuation kept, null lines give none). Per-batch
-reports treat a micro-batch as one receive batch, which holds when each
-receive batch lands as one file and the source takes one file per trigger.
+reports follow ``batch_id``, however many files and micro-batches a receive
+batch comes in.
 """
 
 from __future__ import annotations
@@ -41,13 +41,18 @@ def _checkpoint(out_dir: str) -> str:
     return f"{out_dir}/checkpoint"
 
 
-def _write_by_batch(df: DataFrame, path: str, fmt: str) -> None:
-    """Write rows under ``<path>/batch_id=<b>``, replacing only the batches present."""
+def _write_by_batch(df: DataFrame, path: str, fmt: str, epoch_id: int) -> None:
+    """Write rows under ``<path>/batch_id=<b>/epoch=<e>``, replacing only a retry's.
+
+    A receive batch that lands as several files can span micro-batches; each
+    keeps its own folder under the batch.
+    """
     (
-        df.write.mode("overwrite")
+        df.withColumn("epoch", F.lit(epoch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", "epoch")
         .format(fmt)
         .save(path)
     )
@@ -97,8 +102,9 @@ def ingest_lines(stream: DataFrame, out_dir: str) -> DataFrame:
 def batch_word_counts(stream: DataFrame, prefix: str, checkpoint: str | None = None) -> DataFrame:
     """Raw-token counts of each receive batch, written as ``cnt : word`` lines.
 
-    Each batch's lines go to ``<prefix>/batch_id=<b>``; a retried batch
-    replaces its folder and a batch without rows writes nothing. Progress is
+    Each micro-batch's lines go to ``<prefix>/batch_id=<b>/epoch=<e>``; a retry
+    replaces its folder and a batch without rows writes nothing. Counts of a
+    receive batch that came in several micro-batches are added up on reading. Progress is
     checkpointed (default ``<prefix>-checkpoint``), so a restart continues with
     the first unwritten batch. Returns ``batch_id, word, cnt`` read back from
     the written folders.
@@ -107,10 +113,11 @@ def batch_word_counts(stream: DataFrame, prefix: str, checkpoint: str | None = N
     def sink(df: DataFrame, epoch_id: int) -> None:
         counts = _tokens(df, "batch_id").groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
         lines = counts.select("batch_id", LAYOUTS["arrow"](F.col("word"), F.col("cnt")).alias("value"))
-        _write_by_batch(lines, prefix, "text")
+        _write_by_batch(lines, prefix, "text", epoch_id)
 
     run_available(stream.writeStream.foreachBatch(sink), checkpoint or f"{prefix}-checkpoint")
-    return _read_text_by_batch(stream.sparkSession, prefix, "arrow", "batch_id bigint, word string, cnt bigint")
+    parts = _read_text_by_batch(stream.sparkSession, prefix, "arrow", "batch_id bigint, word string, cnt bigint")
+    return parts.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def top_words_per_batch(stream: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
@@ -121,13 +128,15 @@ def top_words_per_batch(stream: DataFrame, out_dir: str, k: int = 10) -> DataFra
     table = f"{out_dir}/table"
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        counts = _tokens(df, "batch_id").groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        w = Window.partitionBy("batch_id").orderBy(F.desc("cnt"), F.asc("word"))
-        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        write_epoch(top.select("batch_id", F.col("rank").cast("int"), "word", "cnt"), table, epoch_id)
+        write_epoch(_tokens(df, "batch_id").groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt")), table, epoch_id)
 
     run_available(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
-    return read_epochs(stream.sparkSession, table, "batch_id bigint, rank int, word string, cnt bigint")
+    # Ranked on reading, for a receive batch can come in several micro-batches.
+    parts = read_epochs(stream.sparkSession, table, "batch_id bigint, word string, cnt bigint")
+    counts = parts.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt"))
+    w = Window.partitionBy("batch_id").orderBy(F.desc("cnt"), F.asc("word"))
+    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return top.select("batch_id", "rank", "word", "cnt")
 
 
 def source_throughput(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -135,19 +144,25 @@ def source_throughput(stream: DataFrame, out_dir: str) -> DataFrame:
     table = f"{out_dir}/table"
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        per = df.groupBy("batch_id", "source").agg(
+        tokens = F.when(F.col("value").isNotNull(), F.size(raw_tokens("value")))
+        per = df.groupBy("batch_id", "source", "msg_id").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("msg_id").alias("messages"),
             F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-            F.coalesce(F.sum(F.size(raw_tokens("value"))), F.lit(0)).cast("bigint").alias("tokens"),
+            F.coalesce(F.sum(tokens), F.lit(0)).cast("bigint").alias("tokens"),
         )
         write_epoch(per, table, epoch_id)
 
     run_available(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
-    return read_epochs(
+    # One row per message and micro-batch is stored, so that a message is counted once per receive batch.
+    parts = read_epochs(
         stream.sparkSession,
         table,
-        "batch_id bigint, source string, rows bigint, messages bigint, null_values bigint, tokens bigint",
+        "batch_id bigint, source string, msg_id bigint, rows bigint, null_values bigint, tokens bigint",
+    )
+    counted = [F.sum(c).alias(c) for c in ("rows", "null_values", "tokens")]
+    messages = parts.groupBy("batch_id", "source", "msg_id").agg(*counted)
+    return messages.groupBy("batch_id", "source").agg(
+        counted[0], F.count("msg_id").alias("messages"), *counted[1:]
     )
 
 
@@ -246,7 +261,9 @@ def new_words_per_batch(stream: DataFrame, out_dir: str, partitions: int | None
         spark=stream.sparkSession,
         partitions=partitions,
     )
-    return read_epochs(stream.sparkSession, table, "batch_id bigint, word string, cnt bigint")
+    # A batch that came in several micro-batches has a growing total per token; the last one counts.
+    parts = read_epochs(stream.sparkSession, table, "batch_id bigint, word string, cnt bigint")
+    return parts.groupBy("batch_id", "word").agg(F.max("cnt").alias("cnt"))
 
 
 # --------------------------------------------------------------------------

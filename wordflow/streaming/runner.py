@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,7 +58,7 @@ def state_partitions(spark: SparkSession, partitions: int | None, single_operato
 def run_available(
     writer: DataStreamWriter,
     checkpoint: str,
-    timeout_s: float = 3600,
+    timeout_s: float | None = None,
     spark: SparkSession | None = None,
     partitions: int | None = None,
     single_operator: bool = True,
@@ -69,7 +70,7 @@ def run_available(
     session, the query starts with ``partitions`` state partitions and, unless
     ``single_operator`` is false, judges late rows against the watermark
     computed before each batch. Raises if the
-    query fails or does not finish within ``timeout_s``.
+    query fails or, where ``timeout_s`` is given, does not finish within it.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if spark is not None:
@@ -77,11 +78,11 @@ def run_available(
             query = writer.start()
     else:
         query = writer.start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    try:
+        finished = query.awaitTermination(timeout_s)
+    except StreamingQueryException as error:
+        raise RuntimeError(f"stream on {checkpoint} failed: {error}") from error
+    if finished is False:
         query.stop()
         raise TimeoutError(f"stream on {checkpoint} did not finish in {timeout_s}s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream on {checkpoint} failed: {error}")
     return query

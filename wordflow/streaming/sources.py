@@ -20,6 +20,11 @@ LINE_FEED_SCHEMA = StructType(
 )
 
 
+# Spark skips files older than this, against the newest one it has seen. Files can land late
+# with old dates, so none is too old; Spark then remembers the name of every file.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+
+
 def line_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -35,6 +40,7 @@ def line_stream(
     """
     return (
         spark.readStream.schema(schema)
+        .options(**NO_AGE_LIMIT)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
@@ -58,7 +64,7 @@ def text_stream(
     file is read whole in one micro-batch. The source is replayable: on
     restart, files already committed in the checkpoint are skipped.
     """
-    reader = spark.readStream.option("lineSep", line_sep)
+    reader = spark.readStream.options(**NO_AGE_LIMIT).option("lineSep", line_sep)
     if bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     else:

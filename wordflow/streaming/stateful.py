@@ -91,7 +91,7 @@ def seeded_occurrence_counts(
     A token's total starts at its seed (the sum of ``seed.cnt`` over rows with
     that exact word, else 0) when it first occurs, and rises by one per
     occurrence. Each batch's rows are written as ``(word,cnt)`` lines under
-    ``<prefix>/batch_id=<b>``. Seeded words that never occur emit nothing; the
+    ``<prefix>/batch_id=<b>/epoch=<e>``. Seeded words that never occur emit nothing; the
     seed is applied only to tokens without state, so a restart does not add it
     again. Returns ``batch_id, word, cnt``.
     """
@@ -112,7 +112,7 @@ def seeded_occurrence_counts(
     def sink(df: DataFrame, epoch_id: int) -> None:
         rows = df.select("batch_id", "word", F.explode(F.sequence("first", "last")).alias("cnt"))
         lines = rows.select("batch_id", LAYOUTS["tuple"](F.col("word"), F.col("cnt")).alias("value"))
-        _write_by_batch(lines, prefix, "text")
+        _write_by_batch(lines, prefix, "text", epoch_id)
 
     run_available(
         ranges.writeStream.outputMode("append").foreachBatch(sink),

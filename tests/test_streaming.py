@@ -204,6 +204,22 @@ def test_sessions_split_at_five_minutes_of_silence(spark, scratch):
     )
 
 
+def test_sessions_span_batches_and_feeders(spark, scratch):
+    """A session goes on in the next batch, whose rows may be older; feeders are cut apart."""
+    feed = land(
+        os.path.join(scratch, "landing"),
+        {
+            0: [row(1, "a", received=4), row(2, "b", received=1, source="feeder-2")],
+            1: [row(1, "a", received=8), row(3, "c", received=0), row(4, "d", received=6, source="feeder-2")],
+        },
+    )
+    got = L.source_sessions(line_stream(spark, feed), os.path.join(scratch, "sess"))
+    assert rows_of(got.collect()) == rows_of(
+        [("feeder-1", minutes(0), minutes(13), 3, 2), ("feeder-2", minutes(1), minutes(6), 1, 1),
+         ("feeder-2", minutes(6), minutes(11), 1, 1)]
+    )
+
+
 def test_ingest_sets_aside_undecodable_lines(spark, scratch):
     feed = land(os.path.join(scratch, "landing"), {0: [row(1, "x"), row(2, None)], 1: [row(3, "")]})
     out = os.path.join(scratch, "ingest")

@@ -429,107 +429,61 @@ def window_distinct_approx(
     return snapshots.read(stream.sparkSession)
 
 
-def _gap_micros(spark, gap: str) -> int:
-    return _interval_micros(spark, gap)
-
-
 def source_sessions(stream: DataFrame, out_dir: str, gap: str = "5 minutes") -> DataFrame:
     """Per feeder, arrivals cut into sessions at silences of ``gap`` or more.
 
     A session starts at a feeder's first row and at every row that follows the
     feeder's previous row by ``gap`` or more; it ends ``gap`` after its last
     row. Returns ``source, session_start, session_end, rows, messages``
-    (distinct message ids).
-
-    Plan per micro-batch: rows are first reduced to one summary per feeder and
-    ``gap``-long time bucket (first and last arrival, row count). Two rows in
-    one bucket are less than ``gap`` apart, so sessions can only break between
-    buckets, and the ordered scan that finds the breaks runs over these
-    summaries plus the feeder's open session, whose number is set by the time
-    span and not by the data volume. Finished sessions are appended to
-    ``closed``; each feeder's open session is kept as one row in a versioned
-    table; the distinct (session, message id) pairs are appended to ``ids`` and
-    counted when the result is read.
+    (distinct message ids). Rows without an arrival time are in no session.
+
+    Each micro-batch only appends one summary per feeder, ``gap``-long time
+    bucket and message (first and last arrival, row count). Sessions are cut
+    when the result is read, so arrivals may come in any order. Two rows in one
+    bucket are less than ``gap`` apart, so sessions can only break between
+    buckets: the ordered scan that finds the breaks runs over one row per feeder
+    and bucket, whose number is set by the time span and not by the data volume.
     """
     spark = stream.sparkSession
-    gap_us = _gap_micros(spark, gap)
-    closed, ids = f"{out_dir}/closed", f"{out_dir}/ids"
-    open_sessions = VersionedTable(
-        f"{out_dir}/open", "source string, session_start bigint, last_arrival bigint, rows bigint"
-    )
+    gap_us = _interval_micros(spark, gap)
+    arrivals = f"{out_dir}/arrivals"
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        arrivals = df.select(
+        at = df.where("received_ts IS NOT NULL").select(
             "source", "msg_id", F.unix_micros(wall_to_instant("received_ts")).alias("t")
-        ).withColumn("bucket", F.floor(F.col("t") / F.lit(gap_us)))
-        kept = [arrivals.persist()]
-        try:
-            buckets = arrivals.groupBy("source", "bucket").agg(
-                F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("rows")
-            )
-            carried = open_sessions.previous(spark, epoch_id).select(
-                "source",
-                F.lit(None).cast("bigint").alias("bucket"),
-                F.col("session_start").alias("first"),
-                F.col("last_arrival").alias("last"),
-                "rows",
-            )
-            seq = buckets.unionByName(carried)
-            by_source = Window.partitionBy("source").orderBy("first", "last")
-            marked = seq.withColumn(
-                "brk",
-                F.when(
-                    (F.col("first") - F.lag("last").over(by_source)) < F.lit(gap_us), F.lit(0)
-                ).otherwise(F.lit(1)),
-            ).withColumn(
-                "sid",
-                F.sum("brk").over(by_source.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            )
-            kept.append(marked.persist())
-            sessions = marked.groupBy("source", "sid").agg(
-                F.min("first").alias("session_start"),
-                F.max("last").alias("last_arrival"),
-                F.sum("rows").cast("bigint").alias("rows"),
-            )
-            last_sid = Window.partitionBy("source")
-            sessions = sessions.withColumn("is_last", F.col("sid") == F.max("sid").over(last_sid))
-            kept.append(sessions.persist())
-            write_epoch(
-                sessions.where(~F.col("is_last")).select(
-                    "source", "session_start", "last_arrival", "rows"
-                ),
-                closed,
-                epoch_id,
-            )
-            bucket_sessions = marked.where(F.col("bucket").isNotNull()).join(
-                sessions.select("source", "sid", "session_start"), ["source", "sid"]
-            ).select("source", "bucket", "session_start")
-            write_epoch(
-                arrivals.join(bucket_sessions, ["source", "bucket"])
-                .select("source", "session_start", "msg_id")
-                .distinct(),
-                ids,
-                epoch_id,
-            )
-            open_sessions.write(sessions.where(F.col("is_last")), epoch_id)
-        finally:
-            for cached in kept:
-                cached.unpersist()
+        )
+        summaries = at.groupBy("source", F.floor(F.col("t") / F.lit(gap_us)).alias("bucket"), "msg_id").agg(
+            F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("rows")
+        )
+        write_epoch(summaries, arrivals, epoch_id)
 
     run_available(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
-    spans = read_epochs(
-        spark, closed, "source string, session_start bigint, last_arrival bigint, rows bigint"
-    ).unionByName(open_sessions.read(spark))
+    seen = read_epochs(
+        spark, arrivals, "source string, bucket bigint, msg_id bigint, first bigint, last bigint, rows bigint"
+    )
+    by_source = Window.partitionBy("source").orderBy("bucket")
+    silence = F.col("first") - F.lag("last").over(by_source)
+    buckets = (
+        seen.groupBy("source", "bucket")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))
+        .withColumn("opens", F.when(silence < F.lit(gap_us), None).otherwise(F.col("first")))
+        .withColumn("session_start", F.last("opens", ignorenulls=True).over(by_source))
+    )
+    spans = buckets.groupBy("source", "session_start").agg(F.max("last").alias("last"), F.sum("rows").alias("rows"))
+    own = buckets.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), "session_start")
     messages = (
-        read_epochs(spark, ids, "source string, session_start bigint, msg_id bigint")
+        seen.where("msg_id IS NOT NULL")
+        .join(own, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+        .select("source", "session_start", "msg_id")
         .distinct()
-        .groupBy("source", "session_start")
+        .groupBy(F.col("source").alias("_source"), F.col("session_start").alias("_start"))
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    return spans.join(messages, ["source", "session_start"], "left").select(
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("session_start") == F.col("_start"))
+    return spans.join(messages, same, "left").select(
         "source",
         instant_to_wall(F.timestamp_micros("session_start")).alias("session_start"),
-        instant_to_wall(F.timestamp_micros(F.col("last_arrival") + F.lit(gap_us))).alias("session_end"),
+        instant_to_wall(F.timestamp_micros(F.col("last") + F.lit(gap_us))).alias("session_end"),
         "rows",
         F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
     )

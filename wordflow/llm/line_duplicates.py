@@ -130,6 +130,8 @@ def line_duplicates(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         wanted = places.agg(F.min(F.struct("doc_id", "line_no")).alias("at")).groupBy("at.doc_id").agg(
             F.collect_list(F.struct("line_id", "at.line_no")).alias("wanted")
         )
+        # Written first, so that Spark knows its size and shuffles the texts only if it is too large to be sent to them.
+        wanted = materialize(wanted, "wanted-lines")
         # Exploded, so that a text is split into lines once.
         split = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         each = F.transform("wanted", lambda w: F.struct(w["line_id"].alias("id"), F.get("lines", w["line_no"]).alias("content")))

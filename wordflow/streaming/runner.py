@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordflow.session import session_conf
+
 
 # With several stateful operators allowed per query, Spark judges late rows
 # against the watermark of the previous batch. The queries here have one
@@ -26,21 +26,6 @@ ROCKSDB_STATE = {
 }
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]):
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def state_partitions(spark: SparkSession, partitions: int | None, single_operator: bool = True):
     """Settings a stateful query fixes at its first start: shuffle width, one operator, state store.
 
@@ -52,7 +37,7 @@ def state_partitions(spark: SparkSession, partitions: int | None, single_operato
         settings.update(ROCKSDB_STATE)
     if partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return _session_conf(spark, settings)
+    return session_conf(spark, settings)
 
 
 def run_available(

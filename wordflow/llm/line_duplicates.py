@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from wordflow.llm.linking import linked_classes
+from wordflow.llm.linking import BLOOM_JOINS, linked_classes
 from wordflow.llm.textarrays import mix, parts, prefix_hashes, span_hashes, text_bytes
-from wordflow.session import materialize
+from wordflow.session import materialize, session_conf
 
 EDITS = 1
 #: Shorter lines are linked with exact copies only; one edit can make another word of them.
@@ -130,12 +130,13 @@ def line_duplicates(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         wanted = places.agg(F.min(F.struct("doc_id", "line_no")).alias("at")).groupBy("at.doc_id").agg(
             F.collect_list(F.struct("line_id", "at.line_no")).alias("wanted")
         )
-        # Written first, so that Spark knows its size and shuffles the texts only if it is too large to be sent to them.
-        wanted = materialize(wanted, "wanted-lines")
+        # Written first, so that Spark knows its size and can filter the texts by it before it shuffles them.
+        wanted = materialize(wanted, "wanted-lines").where(F.size("wanted") > 0)
         # Exploded, so that a text is split into lines once.
         split = texts.join(wanted, "doc_id").select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         each = F.transform("wanted", lambda w: F.struct(w["line_id"].alias("id"), F.get("lines", w["line_no"]).alias("content")))
-        return split.select(F.explode(each).alias("line")).select("line.*").dropDuplicates(["id"])
+        with session_conf(texts.sparkSession, BLOOM_JOINS):
+            return materialize(split.select(F.explode(each).alias("line")).select("line.*").dropDuplicates(["id"]), "line-contents")
 
     @pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:

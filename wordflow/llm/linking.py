@@ -20,10 +20,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wordflow.operators.components import connected_components
-from wordflow.session import materialize
+from wordflow.session import materialize, session_conf
 
 BLOCK = 2000
 
+#: Lets Spark drop rows without a partner before they are shuffled, by a Bloom filter over the keys of the smaller
+#: side. The filter has a fixed largest size; if there are more keys than fit it, it only drops fewer rows.
+#: Spark makes it from a side with a condition only, so such sides repeat a condition that holds for all of their rows.
+BLOOM_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
 
 def linked_classes(
     postings: DataFrame,
@@ -41,15 +50,18 @@ def linked_classes(
     ``across`` returns the positions of all linked pairs between two lists of
     contents. Returns ``id`` and ``component``, the smallest id of the class.
     """
+    # Written once for both passes over it; the second then drops keys without a leader before its shuffle.
+    postings = materialize(postings.select("key", "id", "leads"), "postings")
     # Written before the join, so that both sides are shuffled for it alone and a hot key can be split.
     leaders = materialize(
         postings.groupBy("key")
         .agg(F.min(F.when(F.col("leads"), F.col("id"))).alias("leader"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high AND leader IS NOT NULL")
-        .select("key", "leader"),
+        .where("low < high AND leader IS NOT NULL"),
         "leaders",
     )
-    met = materialize(postings.join(leaders, "key").where("id <> leader").select("key", "id", "leader"), "led-postings")
+    with session_conf(postings.sparkSession, BLOOM_JOINS):
+        shared = leaders.where("low < high").select("key", "leader")
+        met = materialize(postings.join(shared, "key").where("id <> leader").select("key", "id", "leader"), "led-postings")
     pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     pairs = materialize(likely(pairs).select("a", "b"), "likely-pairs")
     # Written first, so that Spark knows whether the ids are few enough to be sent to the texts.

@@ -7,6 +7,7 @@ from tests.conftest import rows_of
 from wordflow.functions.text import line_words
 from wordflow.operators.wordcount import word_counts
 from wordflow.sources.files import read_lines
+from wordflow.streaming.intervals import interval_totals, start_interval_counts
 from wordflow.streaming.line_counts import running_word_counts
 from wordflow.streaming.sources import text_stream
 from wordflow.streaming.tables import VersionedTable
@@ -93,3 +94,21 @@ def test_a_retry_always_finds_the_version_before_it(scratch):
 
     with pytest.raises(ValueError):
         VersionedTable(os.path.join(scratch, "t"), "word string, cnt bigint", keep=1)
+
+
+def test_interval_counts_run_until_stopped_and_go_on_after_a_restart(spark, scratch):
+    landing, out = os.path.join(scratch, "lines"), os.path.join(scratch, "intervals")
+    land(landing, ["a b a\r\n", "B,\rb\n"])
+    query = start_interval_counts(text_stream(spark, landing, line_sep=None), out, "1 second")
+    query.processAllAvailable()
+    assert rows_of(interval_totals(spark, out).collect()) == rows_of([("a", 2), ("b", 2), ("B,", 1)])
+    land(landing, ["a  c\n\n   \n"], first=2)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert rows_of(interval_totals(spark, out).collect()) == rows_of([("a", 3), ("b", 2), ("B,", 1), ("c", 1), ("", 2)])
+    land(landing, ["c"], first=3)
+    query = start_interval_counts(text_stream(spark, landing, line_sep=None), out, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert dict(interval_totals(spark, out).collect())["c"] == 2

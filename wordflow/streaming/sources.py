@@ -50,21 +50,24 @@ def text_stream(
     spark: SparkSession,
     landing_dir: str,
     files_per_trigger: int = 1,
-    line_sep: str = "\n",
+    line_sep: str | None = "\n",
     bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the lines of text files landing under ``landing_dir``, oldest file first.
 
     One row ``value`` per line, cut at ``line_sep`` only, as the batch reader
     :func:`wordflow.sources.files.read_lines` does, so a CRLF file keeps its
-    ``\\r`` for the word rules to drop. Each micro-batch takes at most
+    ``\\r`` for the word rules to drop; with ``None``, lines end at ``\\r\\n``,
+    ``\\r`` or ``\\n``. Each micro-batch takes at most
     ``files_per_trigger`` new files or, when ``bytes_per_trigger`` is given,
     new files up to about that many bytes (always at least one file), which
     bounds a micro-batch when files of very different sizes land at once. A
     file is read whole in one micro-batch. The source is replayable: on
     restart, files already committed in the checkpoint are skipped.
     """
-    reader = spark.readStream.options(**NO_AGE_LIMIT).option("lineSep", line_sep)
+    reader = spark.readStream.options(**NO_AGE_LIMIT)
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     else:

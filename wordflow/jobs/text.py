@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordflow.operators import graph, profiling, similarity, vectors, wordcount
+from wordflow.operators import graph, profiling, similarity, spelling, vectors, wordcount
 from wordflow.operators.incremental import IncrementalWordCount
 from wordflow.session import fresh_dir, read_table
 
@@ -54,6 +54,10 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordcount.approx_distinct_words(_lines(spark, tables_dir))
 
 
+def word_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.spelling_suggestions(_lines(spark, tables_dir))
+
+
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.002) -> DataFrame:
     return wordcount.heavy_hitter_words(_lines(spark, tables_dir), share)
 

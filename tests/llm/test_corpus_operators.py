@@ -46,6 +46,16 @@ def test_leaks_with_other_values_must_replace_them_consistently(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(1, 9, True), (2, 9, False)]
 
 
+def test_leaks_with_one_of_two_equal_values_changed(spark):
+    benchmark = [
+        (1, "A shop sells 2 pens for 2 dollars each day"),
+        (2, "On the way home Tom met a very old friend of the family, and later that evening Tom wrote a long letter about it"),
+    ]
+    rows = [(1, benchmark[0][1].replace("2 dollars", "3 dollars")), (2, benchmark[1][1].replace("home Tom", "home Bob"))]
+    got = benchmark_leaks(spark.createDataFrame(rows, TEXTS), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(1, 1, False), (2, 2, False)]
+
+
 def test_mix_reaches_targets(spark):
     sizes = {"a": [3] * 400, "b": [3] * 4000, None: [3] * 100 + [0], "c": [0]}
     rows = [(s, "w " * n) for s, own in sizes.items() for n in own]

@@ -3,13 +3,14 @@
 Texts are turned into templates: numbers, names inside a sentence and units after a
 number become typed placeholders, other words are lower-cased. Runs of eight template
 tokens are hashed and joined with those of the benchmark. Where runs match, the values
-behind the placeholders are compared: a re-parameterised question replaces a value by
-the same other value throughout, text that merely looks alike doesn't.
+behind the placeholders are compared: a re-parameterised question replaces a name by the
+same other name throughout, text that merely looks alike doesn't. Equal numbers may stand
+for different quantities, so each may be replaced by another one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wordflow.session import materialize
 
@@ -60,16 +61,19 @@ def _run_hashes(text: Column) -> Column:
     return _runs(F.transform(template_tokens(text), _shape), lambda i, t: F.xxhash64(F.slice(t, i, F.lit(WINDOW))))
 
 
-def _slotted_runs(texts: DataFrame, id_column: str) -> DataFrame:
-    """Every run of every text, with its hash, position and the values of its placeholders."""
+def _slotted_runs(text: Column) -> Column:
+    """The runs of a text with enough plain words: hash, position and the values of the placeholders."""
 
     def run(i: Column, t: Column) -> Column:
         own = F.slice(t, i, F.lit(WINDOW))
-        return F.struct(i.alias("at"), F.xxhash64(F.transform(own, _shape)).alias("hash"), own.alias("values"))
+        slots = F.filter(own, lambda token: F.substring(token, 1, 1) <= _NAME)
+        return F.struct(i.alias("at"), F.xxhash64(F.transform(own, _shape)).alias("hash"), slots.alias("values"))
 
-    runs = texts.select(id_column, F.explode(_runs(template_tokens(F.col("text")), run)).alias("run")).select(id_column, "run.*")
-    slots = F.filter("values", lambda t: F.substring(t, 1, 1) <= _NAME)
-    return runs.withColumn("values", slots).where(F.size("values") <= WINDOW - PLAIN_WORDS)
+    return F.filter(_runs(template_tokens(text), run), lambda r: F.size(r["values"]) <= WINDOW - PLAIN_WORDS)
+
+
+def _sendable(runs: DataFrame) -> DataFrame:
+    return F.broadcast(runs) if runs.count() <= BROADCAST_RUNS else runs
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -77,38 +81,41 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. A document holds an item if they share a run of eight template tokens,
-    four of them plain words at least, whose placeholders are replaced consistently in
-    all runs of that place. Returns ``doc_id``, ``item_id``, ``runs`` (number shared in
-    the best place) and ``verbatim`` (whether all values are the item's own). Null and
-    empty texts, and items of fewer than eight tokens, match nothing.
+    four of them plain words at least, that has the item's own values, or whose names
+    are replaced consistently in all runs of that place. Returns ``doc_id``,
+    ``item_id``, ``runs`` (number shared in the best place) and ``verbatim`` (whether
+    all values are the item's own). Null and empty texts, and items without such a run,
+    match nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    items = materialize(_slotted_runs(items, "item_id"), "benchmark-runs")
-    wanted = items.select("hash").distinct()
-    if wanted.count() <= BROADCAST_RUNS:
-        wanted = F.broadcast(wanted)
+    items = materialize(items.withColumn("runs", _slotted_runs(F.col("text"))), "benchmark-runs")
+    runs = items.select("item_id", F.explode("runs").alias("run")).select("item_id", "run.*")
+    wanted = _sendable(runs.select("hash").distinct())
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     suspects = materialize(
         texts.select("doc_id", F.explode(_run_hashes(F.col("text"))).alias("hash")).join(wanted, "hash", "left_semi").select("doc_id").distinct(),
         "suspect-documents",
     )
-    found = _slotted_runs(texts.join(suspects, "doc_id", "left_semi"), "doc_id").withColumnRenamed("values", "own")
-    met = found.join(items.select("hash", "item_id", F.col("at").alias("item_at"), "values"), "hash").withColumn(
+    found = texts.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(_slotted_runs(F.col("text"))).alias("run"))
+    found = found.select("doc_id", "run.at", "run.hash", F.col("run.values").alias("own"))
+    met = found.join(runs.select("hash", "item_id", F.col("at").alias("item_at"), "values"), "hash").withColumn(
         "place", F.col("at") - F.col("item_at")
     )
     slots = F.explode_outer(F.arrays_zip(F.col("values").alias("theirs"), F.col("own").alias("ours")))
-    by_value = (
-        met.select("doc_id", "item_id", "place", "at", slots.alias("slot"))
-        .groupBy("doc_id", "item_id", "place", "slot.theirs")
-        .agg(F.min("slot.ours").alias("low"), F.max("slot.ours").alias("high"))
-    )
-    steady = by_value.groupBy("doc_id", "item_id", "place").agg(
-        F.min(F.coalesce(F.col("low") == F.col("high"), F.lit(True))).alias("steady"),
-        F.min(F.coalesce((F.col("low") == F.col("theirs")) & (F.col("high") == F.col("theirs")), F.lit(True))).alias("verbatim"),
+    place = ["doc_id", "item_id", "place"]
+    # No larger than the item: in one place, each of its runs is met once.
+    same_value = Window.partitionBy(*place, "slot.theirs")
+    steady = ~F.col("slot.theirs").startswith(_NAME) | (F.min("slot.ours").over(same_value) == F.max("slot.ours").over(same_value))
+    judged = (
+        met.select(*place, "at", slots.alias("slot"))
+        .select(*place, "at", steady.alias("steady"), (F.col("slot.theirs") == F.col("slot.ours")).alias("same"))
+        .groupBy(*place, "at")
+        .agg(F.coalesce(F.min("steady"), F.lit(True)).alias("steady"), F.coalesce(F.min("same"), F.lit(True)).alias("verbatim"))
     )
-    runs = met.groupBy("doc_id", "item_id", "place").agg(F.countDistinct("at").alias("runs"))
-    return (
-        runs.join(steady.where("steady"), ["doc_id", "item_id", "place"])
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("runs").alias("runs"), F.max("verbatim").alias("verbatim"))
+    held = (
+        judged.groupBy(*place)
+        .agg(F.count_if(F.col("steady") | F.col("verbatim")).alias("runs"), F.min("verbatim").alias("verbatim"))
+        .where("runs > 0")
+        .select("doc_id", "item_id", "runs", "verbatim")
     )
+    return held.groupBy("doc_id", "item_id").agg(F.max("runs").alias("runs"), F.max("verbatim").alias("verbatim"))

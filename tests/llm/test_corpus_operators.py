@@ -56,6 +56,18 @@ def test_leaks_with_one_of_two_equal_values_changed(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(1, 1, False), (2, 2, False)]
 
 
+def test_leaks_of_short_items_and_of_items_full_of_numbers(spark):
+    benchmark = [(1, "What is the capital of France?"), (2, "Add 1, 2, 3, 4, 5, 6, 7, 8 and 9"), (3, "1 2 3"), (4, "")]
+    rows = [
+        (1, "Quiz. what is the capital of France? Paris."),
+        (2, "What is the capital of Spain?"),
+        (3, "Now add 1, 2, 3, 4, 5, 6, 7, 8 and 9."),
+        (4, "Now add 1, 2, 3, 4, 5, 6, 7, 8 and 10."),
+    ]
+    got = benchmark_leaks(spark.createDataFrame(rows, TEXTS), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in got) == [(1, 1, True), (3, 2, True)]
+
+
 def test_mix_reaches_targets(spark):
     sizes = {"a": [3] * 400, "b": [3] * 4000, None: [3] * 100 + [0], "c": [0]}
     rows = [(s, "w " * n) for s, own in sizes.items() for n in own]

@@ -6,6 +6,9 @@ tokens are hashed and joined with those of the benchmark. Where runs match, the
 behind the placeholders are compared: a re-parameterised question replaces a name by the
 same other name throughout, text that merely looks alike doesn't. Equal numbers may stand
 for different quantities, so each may be replaced by another one.
+
+Questions too short for such a run, or with too few plain words in each, are searched for
+word for word.
 """
 
 from __future__ import annotations
@@ -47,11 +50,11 @@ def _bound(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _runs(tokens: Column, make) -> Column:
-    """``make(first position, tokens)`` for every run of ``WINDOW`` tokens."""
+def _runs(tokens: Column, make, width: int = WINDOW) -> Column:
+    """``make(first position, tokens)`` for every run of ``width`` tokens."""
 
     def every(t: Column) -> Column:
-        starts = F.when(F.size(t) >= WINDOW, F.sequence(F.lit(1), F.size(t) - (WINDOW - 1))).otherwise(F.array().cast("array<int>"))
+        starts = F.when(F.size(t) >= width, F.sequence(F.lit(1), F.size(t) - (width - 1))).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: make(i, t))
 
     return _bound(tokens, every)
@@ -72,20 +75,48 @@ def _slotted_runs(text: Column) -> Column:
     return F.filter(_runs(template_tokens(text), run), lambda r: F.size(r["values"]) <= WINDOW - PLAIN_WORDS)
 
 
+def _word_runs(text: Column, width: int) -> Column:
+    """Position and hash of every run of ``width`` tokens as they are written, but for upper and lower case."""
+    written = F.transform(template_tokens(text), lambda t: F.lower(F.translate(t, _MARKS, "")))
+    return _runs(written, lambda i, t: F.struct(i.alias("at"), F.xxhash64(F.slice(t, i, F.lit(width))).alias("hash")), width)
+
+
 def _sendable(runs: DataFrame) -> DataFrame:
     return F.broadcast(runs) if runs.count() <= BROADCAST_RUNS else runs
 
 
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places that hold an item word for word: all of its runs, which are as long as the item if it is short."""
+    wordy = F.exists(template_tokens(F.col("text")), lambda t: ~F.substring(t, 1, 1).isin(_NUMBER, _UNIT))
+    items = items.where(wordy).withColumn("width", F.least(F.size(template_tokens(F.col("text"))), F.lit(WINDOW)))
+    found = None
+    for (width,) in items.select("width").distinct().collect():
+        runs = items.where(F.col("width") == width).select("item_id", F.xxhash64("text").alias("item"), _word_runs(F.col("text"), width).alias("runs"))
+        runs = runs.select("item_id", "item", F.size("runs").alias("needed"), F.explode("runs").alias("run"))
+        runs = runs.select("item_id", "item", "needed", F.col("run.at").alias("item_at"), F.col("run.hash").alias("hash"))
+        own = texts.select("doc_id", F.explode(_word_runs(F.col("text"), width)).alias("run")).select("doc_id", "run.*")
+        met = (
+            own.join(_sendable(runs), "hash")
+            .groupBy("doc_id", "item_id", "item", "needed", (F.col("at") - F.col("item_at")).alias("place"))
+            .agg(F.countDistinct("at").alias("runs"))
+            .where("runs = needed")
+            .select("doc_id", "item_id", "runs", F.lit(True).alias("verbatim"))
+        )
+        found = met if found is None else found.union(met)
+    return found
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items, as they are or re-parameterised.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. A document holds an item if they share a run of eight template tokens,
     four of them plain words at least, that has the item's own values, or whose names
-    are replaced consistently in all runs of that place. Returns ``doc_id``,
+    are replaced consistently in all runs of that place. An item without such a run is
+    held by documents that contain all of it word for word. Returns ``doc_id``,
     ``item_id``, ``runs`` (number shared in the best place) and ``verbatim`` (whether
-    all values are the item's own). Null and empty texts, and items without such a run,
-    match nothing.
+    all values are the item's own). Null and empty texts, and items of nothing but
+    numbers and units, match nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     items = materialize(items.withColumn("runs", _slotted_runs(F.col("text"))), "benchmark-runs")
@@ -118,4 +149,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("runs > 0")
         .select("doc_id", "item_id", "runs", "verbatim")
     )
+    whole = _whole_items(texts, items.where(F.size("runs") == 0).select("item_id", "text"))
+    held = held if whole is None else held.union(whole)
     return held.groupBy("doc_id", "item_id").agg(F.max("runs").alias("runs"), F.max("verbatim").alias("verbatim"))

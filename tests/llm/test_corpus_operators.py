@@ -136,3 +136,23 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_tables):
     assert 0.7 * docs.count() < kept.count() < docs.count()
     _, mix = corpus_pipeline.STAGES[-1]
     assert 0 < mix(spark, kept, small_tables).count() <= kept.count()
+
+
+def test_pipeline_keeps_one_copy_of_a_passage_found_in_few_documents(spark):
+    def line(n):
+        return " ".join(f"w{n}x{i}" for i in range(60))
+
+    own = [line(n) for n in range(12)]
+    # A near copy that differs by a word in each of two lines.
+    changed = "\n".join([own[0], own[1].replace("w1x30", "other"), own[2].replace("w2x30", "other"), own[3]])
+    texts = {
+        1: "\n".join(own[:4]),
+        2: "\n".join([own[4], own[0], own[5]]),
+        3: "\n".join(["As they said:", own[1], own[2], own[4]]),
+        4: changed,
+        5: own[6],
+    }
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts.items()], TEXTS + ", n_chars long")
+    got = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert {i: r.text for i, r in got.items()} == {1: texts[1], 2: "\n".join(own[4:6]), 5: texts[5]}
+    assert all(r.n_chars == len(r.text) for r in got.values())

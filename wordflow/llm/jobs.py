@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wordflow.llm import decontamination, language_id, licences, line_duplicates, mixing, near_duplicates as near, nearest, quality, suffix_tree, warc
+from wordflow.llm import decontamination, language_id, licences, line_duplicates, mixing, near_duplicates as near, nearest, quality, secrets, suffix_tree, warc
 from wordflow.session import fresh_dir, read_table
 
 GOOD_QUALITY = 0.3
@@ -86,3 +86,19 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines of the documents with their classes of nearly equal lines."""
     return line_duplicates.line_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets per document: how many of each known format, and where all of them stand."""
+    found = secrets.secrets(read_table(spark, tables_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, secrets.FORMATS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans")
+    )

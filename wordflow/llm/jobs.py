@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wordflow.llm import decontamination, language_id, licences, line_duplicates, mixing, near_duplicates as near, nearest, quality, secrets, suffix_tree, warc
+from wordflow.llm import (
+    collocations,
+    decontamination,
+    language_id,
+    licences,
+    line_duplicates,
+    mixing,
+    near_duplicates as near,
+    nearest,
+    quality,
+    secrets,
+    suffix_tree,
+    warc,
+)
 from wordflow.session import fresh_dir, read_table
 
 GOOD_QUALITY = 0.3
@@ -102,3 +115,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secrets.FORMATS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans")
     )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of every language of the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

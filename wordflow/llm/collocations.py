@@ -33,7 +33,7 @@ FRONTIER, WIDEN = 4, 8
 #: log2 of the bits that say which phrases a pass counts.
 BITS = 25
 #: Distinct phrases that a task counts before it passes them on.
-HELD = 1_000_000
+HELD = 250_000
 UNKNOWN = "und"
 
 W = [f"w{i + 1}" for i in range(LONGEST)]

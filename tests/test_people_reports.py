@@ -83,11 +83,11 @@ def demo(spark):
     # Three made-up person records and four made-up users: a duplicate key,
     # an unmatched key, a null key and a nested column.
     people = spark.createDataFrame(
-        [(None, "Michael", None), (30, "Ben", 4000), (19, "Justin", 3500)],
+        [(None, "Priya", None), (41, "Tomas", 5200), (27, "Lena", 3500)],
         "age bigint, name string, salary bigint",
     )
     users = spark.createDataFrame(
-        [("Ben", "red", [1, 2]), ("Ben", "blue", []), ("justin", "green", [3]), (None, "grey", None)],
+        [("Tomas", "red", [1, 2]), ("Tomas", "blue", []), ("lena", "green", [3]), (None, "grey", None)],
         "name string, team string, scores array<int>",
     )
     return people, users
@@ -95,7 +95,7 @@ def demo(spark):
 
 def test_filter_keeps_only_strictly_above(demo):
     people, _ = demo
-    assert [r.name for r in P.filter_above(people, "salary", 3500).collect()] == ["Ben"]
+    assert [r.name for r in P.filter_above(people, "salary", 3500).collect()] == ["Tomas"]
 
 
 def test_left_join_keeps_both_names_and_nested_columns(demo):
@@ -104,10 +104,10 @@ def test_left_join_keeps_both_names_and_nested_columns(demo):
     assert got.columns == ["age", "name", "salary", "right_name", "team", "scores"]
     assert rows_of(got.collect()) == rows_of(
         [
-            (None, "Michael", None, None, None, None),
-            (30, "Ben", 4000, "Ben", "red", [1, 2]),
-            (30, "Ben", 4000, "Ben", "blue", []),
-            (19, "Justin", 3500, None, None, None),
+            (None, "Priya", None, None, None, None),
+            (41, "Tomas", 5200, "Tomas", "red", [1, 2]),
+            (41, "Tomas", 5200, "Tomas", "blue", []),
+            (27, "Lena", 3500, None, None, None),
         ]
     )
 
@@ -116,4 +116,4 @@ def test_conform_keeps_nulls_as_float(demo):
     people, _ = demo
     got = P.conform(people, "name string, salary float")
     assert got.schema.simpleString() == "struct<name:string,salary:float>"
-    assert sorted(r.salary for r in got.collect() if r.salary is not None) == [3500.0, 4000.0]
+    assert sorted(r.salary for r in got.collect() if r.salary is not None) == [3500.0, 5200.0]

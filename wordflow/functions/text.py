@@ -27,7 +27,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(c: Column | str) -> Column:
     """The line without one trailing carriage return (a CRLF file's line end)."""
-    return F.regexp_replace(_col(c), "\\r\\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), F.substr(c, F.lit(1), F.char_length(c) - 1)).otherwise(c)
 
 
 def raw_tokens(c: Column | str) -> Column:
@@ -61,8 +62,17 @@ def line_tokens(value: Column | str) -> Column:
 
 
 def line_words(value: Column | str) -> Column:
-    """Cleaned words of a stored line, in order, empty words included."""
-    return F.transform(line_tokens(value), clean_word)
+    """Cleaned words of a stored line, in order, empty words included.
+
+    The line is cleaned as a whole, which leaves its spaces where they are, and then split.
+    """
+    line = strip_cr(value)
+    trimmed = F.rtrim(line)
+    return (
+        F.when(line == "", F.array(F.lit("")))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(F.lower(F.regexp_replace(trimmed, "[^a-zA-Z ]", "")), " "))
+    )
 
 
 def char_length(c: Column | str) -> Column:

@@ -9,6 +9,7 @@ from wordflow.operators.profiling import observed_total
 from wordflow.plans import sql_reports
 from wordflow.session import fresh_dir, read_table
 from wordflow.sources import json_lines
+from wordflow.sources.typed_json import load_typed_json
 
 
 def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +110,12 @@ def people_json_sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _json_lines(spark, tables_dir), _users(spark, tables_dir), out
     )
     return report.joined
+
+
+#: Declared type of incoming person records, nested fields included.
+DETAILED_PERSON = "name string, age bigint, salary double, address struct<city: string, zip: string>, tags array<string>"
+
+
+def json_lines_typed_load(spark: SparkSession, tables_dir: str, schema: str = DETAILED_PERSON) -> DataFrame:
+    """Records under any declared schema; quarantined lines are written beside them."""
+    return load_typed_json(_json_lines(spark, tables_dir), schema, fresh_dir(spark, "typed-json")).records

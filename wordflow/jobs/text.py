@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordflow.operators import graph, profiling, similarity, spelling, vectors, wordcount
 from wordflow.operators.incremental import IncrementalWordCount
+from wordflow.operators.word_index import WordIndex
 from wordflow.session import fresh_dir, read_table
 
 LINES = "text_lines"
@@ -137,3 +138,10 @@ def incremental_word_count_upsert(spark: SparkSession, tables_dir: str, first_cu
     store.run(lines, until=dt.datetime.fromisoformat(first_cutoff))
     store.run(lines)
     return store.run(lines)
+
+
+def word_position_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store an index of all lines and return its rows: ``word, line_id, path, line_no, positions``."""
+    index = WordIndex(spark, fresh_dir(spark, "word-index"))
+    index.write(_lines(spark, tables_dir))
+    return index.read()

@@ -99,10 +99,11 @@ SELECT token, lower(regexp_replace(token, '[^a-zA-Z]', '', 'g')) AS cleaned,
 FROM tokens WHERE regexp_matches(token, '[^a-zA-Z]') GROUP BY token
 """
 
-BIGRAM_COUNTS_SQL = r"""
-WITH lines AS (SELECT line_id, regexp_replace(value, '\r$', '') AS t FROM text_lines),
+#: The non-empty cleaned words of every line, in order.
+LINE_LISTS = r"""
+lines AS (SELECT line_id, path, line_no, regexp_replace(value, '\r$', '') AS t FROM text_lines),
 line_lists AS (
-    SELECT line_id,
+    SELECT line_id, path, line_no,
            list_filter(
                list_transform(CASE WHEN t = '' THEN ['']
                                    WHEN rtrim(t, ' ') = '' THEN []::VARCHAR[]
@@ -110,7 +111,11 @@ line_lists AS (
                               lambda x: lower(regexp_replace(x, '[^a-zA-Z]', '', 'g'))),
                lambda w: w <> '') AS ws
     FROM lines
-),
+)
+"""
+
+BIGRAM_COUNTS_SQL = f"""
+WITH {LINE_LISTS},
 pairs AS (
     SELECT ws[i] AS first, ws[i + 1] AS second
     FROM line_lists, range(1, len(ws)) AS r(i)
@@ -118,6 +123,12 @@ pairs AS (
 SELECT first, second, count(*)::BIGINT AS cnt FROM pairs GROUP BY first, second
 """
 
+WORD_POSITION_INDEX_SQL = f"""
+WITH {LINE_LISTS},
+words AS (SELECT ws[i] AS word, line_id, path, line_no, i::INT AS place FROM line_lists, range(1, len(ws) + 1) AS r(i))
+SELECT word, line_id, path, line_no, list(place ORDER BY place) AS positions FROM words GROUP BY ALL
+"""
+
 VOCABULARY_GROWTH_SQL = f"""
 WITH {LINE_WORDS},
 day_words AS (SELECT DISTINCT CAST(landed_ts AS DATE) AS day, word FROM words),

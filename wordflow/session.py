@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+#: For each open :func:`conclude` of this thread of work, the tables written in it so far.
+_written: list[list[str]] = []
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
@@ -77,9 +81,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if _written:
+        _written[-1].append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def conclude(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialize the result of ``make`` and delete the tables that were materialized on the way to it."""
+    _written.append([])
+    try:
+        result = materialize(make(), name)
+    finally:
+        *steps, last = _written.pop() or [None]
+    for path in steps:
+        remove_written(spark, path)
+    if _written and last:
+        _written[-1].append(last)
+    return result
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Run a block under other session settings, then put the old ones back."""

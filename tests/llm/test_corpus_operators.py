@@ -156,3 +156,34 @@ def test_pipeline_keeps_one_copy_of_a_passage_found_in_few_documents(spark):
     got = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert {i: r.text for i, r in got.items()} == {1: texts[1], 2: "\n".join(own[4:6]), 5: texts[5]}
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+def test_pipeline_leaves_code_and_extra_columns_alone(spark, small_tables):
+    head = "static int total(const int *values, int count) {"
+    code = {
+        1: "\n".join([head, "    int sum = 0;", "    show(sum);", "    return 0;", "}"]),
+        2: "\n".join(["int main(void) {", "    int left = 7;", "    run(left, 3);", "    return 0;", "}"]),
+    }
+    rows = [(i, text, "web", "own", i * 0.5) for i, text in code.items()]
+    docs = spark.createDataFrame(rows, TEXTS + ", source string, copies string, score double")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in kept.collect()} == code
+    known = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit("c")), "")
+    assert {r.doc_id: r.score for r in known.collect()} == {1: 0.5, 2: 1.0}
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, small_tables)
+    assert mixed.columns == [*docs.columns, "copies_", "taken"]
+    assert {r.copies for r in mixed.collect()} == {"own"}
+
+
+def test_runs_of_lines_are_cut_out_in_place(spark):
+    text = "\n".join("abcdefgh")
+    cuts = {((0, 0),): "bcdefgh", ((1, 2), (4, 4), (7, 7)): "adfg", ((0, 7),): "", ((3, 7),): "abc"}
+    rows = [(text, [{"first": a, "last": b} for a, b in runs]) for runs in cuts]
+    found = spark.createDataFrame(rows, "text string, gone array<struct<first: int, last: int>>")
+    assert [r[0].replace("\n", "") for r in found.select(corpus_pipeline.without_lines("text", "gone")).collect()] == list(cuts.values())
+
+
+def test_pipeline_takes_empty_tables(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small_tables).collect() == []

@@ -127,6 +127,27 @@ def test_archive_round_trip_in_small_ranges(spark, scratch):
     assert sum(gzip.open(f).read().count(b"WARC/1.1\r\n") for f in stored) == len(pages)
 
 
+def test_short_items_and_figures_of_speech(spark):
+    items = [
+        (1, "The"),
+        (2, "What is 12 times 7?"),
+        (3, "How many of the boxes that came by train and by ship were there in total at the end of the day?"),
+        (4, "Name the capital of France"),
+        (5, "12 + 30 = 42"),
+    ]
+    texts = [
+        (1, "The house is old, and the garden is wild. The end."),
+        (2, "Question: what is 31 times 5? It is 155."),
+        (3, "Question: what is 12 times 7? It is 84."),
+        (4, "We were tired in total at the end of the day, and went home."),
+        (5, "They asked to name the capital of Spain."),
+        (6, "They asked to name the capital of France."),
+        (7, "12 + 30 = 42"),
+    ]
+    found = benchmark_leaks(spark.createDataFrame(texts, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found.collect()) == [(2, 2, False), (3, 2, True), (6, 4, True)]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     kept = docs
@@ -187,3 +208,11 @@ def test_pipeline_takes_empty_tables(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_tables).collect() == []
+
+
+def test_archive_ranges_are_read_by_many_tasks(spark, scratch):
+    pages = [(i, f"https://made.up/{i}", f"<p>page {i}</p>" * 50) for i in range(300)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch + "/archive")
+    found = read_archive(spark, scratch + "/archive", split_bytes=1000)
+    assert found.count() == 300
+    assert found.select(F.spark_partition_id()).distinct().count() > 10

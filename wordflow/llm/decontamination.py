@@ -7,8 +7,9 @@ behind the placeholders are compared: a re-parameterised question replaces a nam
 same other name throughout, text that merely looks alike doesn't. Equal numbers may stand
 for different quantities, so each may be replaced by another one.
 
-Questions too short for such a run, or with too few plain words in each, are searched for
-word for word.
+A shared figure of speech is no leak: the runs that match must make up a share of the item.
+Questions too short for such a run, or with too few plain words in each, must be there as a
+whole; numbers and units may differ if the question has enough other words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from wordflow.session import materialize
 WINDOW = 8
 #: Least number of plain words in a run that is searched for.
 PLAIN_WORDS = 4
+#: Share of an item's runs that a document must hold in one place.
+LEAST_SHARE = 0.3
+#: Least number of tokens of an item that is searched for as a whole, and of its words for other numbers to count.
+LEAST_TOKENS, LEAST_WORDS = 4, 3
 #: Benchmark runs are broadcast up to this number (16 bytes each), and joined by a shuffle beyond.
 BROADCAST_RUNS = 1_000_000
 UNITS = (
@@ -75,10 +80,18 @@ def _slotted_runs(text: Column) -> Column:
     return F.filter(_runs(template_tokens(text), run), lambda r: F.size(r["values"]) <= WINDOW - PLAIN_WORDS)
 
 
-def _word_runs(text: Column, width: int) -> Column:
-    """Position and hash of every run of ``width`` tokens as they are written, but for upper and lower case."""
-    written = F.transform(template_tokens(text), lambda t: F.lower(F.translate(t, _MARKS, "")))
-    return _runs(written, lambda i, t: F.struct(i.alias("at"), F.xxhash64(F.slice(t, i, F.lit(width))).alias("hash")), width)
+def _word_runs(text: Column, width: int, any_number: bool) -> Column:
+    """Position and hash of every run of ``width`` tokens, without upper case, and without the numbers and units if any will do."""
+
+    def written(token: Column) -> Column:
+        mark = F.substring(token, 1, 1)
+        plain = F.lower(F.translate(token, _MARKS, ""))
+        return F.when(mark <= _UNIT, mark).otherwise(plain) if any_number else plain
+
+    def run(i: Column, t: Column) -> Column:
+        return F.struct(i.alias("at"), F.xxhash64(F.slice(t, i, F.lit(width)), F.lit(any_number)).alias("hash"))
+
+    return _runs(F.transform(template_tokens(text), written), run, width)
 
 
 def _sendable(runs: DataFrame) -> DataFrame:
@@ -86,41 +99,50 @@ def _sendable(runs: DataFrame) -> DataFrame:
 
 
 def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
-    """Places that hold an item word for word: all of its runs, which are as long as the item if it is short."""
-    wordy = F.exists(template_tokens(F.col("text")), lambda t: ~F.substring(t, 1, 1).isin(_NUMBER, _UNIT))
-    items = items.where(wordy).withColumn("width", F.least(F.size(template_tokens(F.col("text"))), F.lit(WINDOW)))
-    found = None
-    for (width,) in items.select("width").distinct().collect():
-        runs = items.where(F.col("width") == width).select("item_id", F.xxhash64("text").alias("item"), _word_runs(F.col("text"), width).alias("runs"))
-        runs = runs.select("item_id", "item", F.size("runs").alias("needed"), F.explode("runs").alias("run"))
-        runs = runs.select("item_id", "item", "needed", F.col("run.at").alias("item_at"), F.col("run.hash").alias("hash"))
-        own = texts.select("doc_id", F.explode(_word_runs(F.col("text"), width)).alias("run")).select("doc_id", "run.*")
-        met = (
-            own.join(_sendable(runs), "hash")
-            .groupBy("doc_id", "item_id", "item", "needed", (F.col("at") - F.col("item_at")).alias("place"))
-            .agg(F.countDistinct("at").alias("runs"))
-            .where("runs = needed")
-            .select("doc_id", "item_id", "runs", F.lit(True).alias("verbatim"))
-        )
-        found = met if found is None else found.union(met)
-    return found
+    """Places that hold all of an item: all of its runs, which are as long as the item if it is short."""
+    tokens = template_tokens(F.col("text"))
+    words = F.size(F.filter(tokens, lambda t: ~F.substring(t, 1, 1).isin(_NUMBER, _UNIT)))
+    items = items.select("item_id", "text", F.size(tokens).alias("size"), words.alias("words"))
+    items = items.where((F.col("words") > 0) & (F.col("size") >= LEAST_TOKENS))
+    kind = {"width": F.least("size", F.lit(WINDOW)), "any_number": F.col("words") >= LEAST_WORDS}
+    items = materialize(items.withColumns(kind), "whole-items")
+    kinds = items.select(*kind).distinct().collect()
+    if not kinds:
+        return None
+    own = [F.when((F.col("width") == width) & (F.col("any_number") == loose), _word_runs(F.col("text"), width, loose)) for width, loose in kinds]
+    runs = items.select("item_id", F.xxhash64("text").alias("item"), F.coalesce(*own).alias("runs"))
+    runs = runs.select("item_id", "item", F.size("runs").alias("needed"), F.explode("runs").alias("run"))
+    runs = runs.select("item_id", "item", "needed", F.col("run.at").alias("item_at"), F.col("run.hash").alias("hash"))
+    # One reading of the texts for all lengths.
+    every = F.flatten(F.array(*(_word_runs(F.col("text"), width, loose) for width, loose in kinds)))
+    met = texts.select("doc_id", F.explode(every).alias("run")).select("doc_id", "run.*").join(_sendable(runs), "hash")
+    place = F.col("at") - F.col("item_at")
+    held = met.groupBy("doc_id", "item_id", "item", "needed", place.alias("place")).agg(F.countDistinct("at").alias("runs")).where("runs = needed")
+    # Whether the numbers are the item's own too, is judged on the few texts found.
+    spoken = held.join(texts, "doc_id").join(items.select("item_id", F.col("text").alias("asked"), F.xxhash64("text").alias("item")), ["item_id", "item"])
+
+    def plain(text: str) -> Column:
+        return F.concat(F.lit(" "), F.lower(F.translate(F.array_join(template_tokens(F.col(text)), " "), _MARKS, "")), F.lit(" "))
+
+    return spoken.select("doc_id", "item_id", "runs", F.contains(plain("text"), plain("asked")).alias("verbatim"))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark items, as they are or re-parameterised.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. A document holds an item if they share a run of eight template tokens,
-    four of them plain words at least, that has the item's own values, or whose names
-    are replaced consistently in all runs of that place. An item without such a run is
-    held by documents that contain all of it word for word. Returns ``doc_id``,
+    ``text``. They are compared by runs of eight template tokens, four of them plain words at
+    least. A document holds an item if one place has at least 30% of the item's runs, each
+    with the item's own values or with names that are replaced consistently throughout the
+    place. An item without such a run is held by documents that contain all of it; if it
+    has three words or more, its numbers and units may differ. Returns ``doc_id``,
     ``item_id``, ``runs`` (number shared in the best place) and ``verbatim`` (whether
-    all values are the item's own). Null and empty texts, and items of nothing but
-    numbers and units, match nothing.
+    all values are the item's own). Null and empty texts, items of nothing but
+    numbers and units, and items of fewer than four tokens match nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     items = materialize(items.withColumn("runs", _slotted_runs(F.col("text"))), "benchmark-runs")
-    runs = items.select("item_id", F.explode("runs").alias("run")).select("item_id", "run.*")
+    runs = items.select("item_id", F.size("runs").alias("total"), F.explode("runs").alias("run")).select("item_id", "total", "run.*")
     wanted = _sendable(runs.select("hash").distinct())
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     suspects = materialize(
@@ -129,7 +151,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     found = texts.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(_slotted_runs(F.col("text"))).alias("run"))
     found = found.select("doc_id", "run.at", "run.hash", F.col("run.values").alias("own"))
-    met = found.join(runs.select("hash", "item_id", F.col("at").alias("item_at"), "values"), "hash").withColumn(
+    met = found.join(runs.select("hash", "item_id", "total", F.col("at").alias("item_at"), "values"), "hash").withColumn(
         "place", F.col("at") - F.col("item_at")
     )
     slots = F.explode_outer(F.arrays_zip(F.col("values").alias("theirs"), F.col("own").alias("ours")))
@@ -138,15 +160,15 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     same_value = Window.partitionBy(*place, "slot.theirs")
     steady = ~F.col("slot.theirs").startswith(_NAME) | (F.min("slot.ours").over(same_value) == F.max("slot.ours").over(same_value))
     judged = (
-        met.select(*place, "at", slots.alias("slot"))
-        .select(*place, "at", steady.alias("steady"), (F.col("slot.theirs") == F.col("slot.ours")).alias("same"))
-        .groupBy(*place, "at")
+        met.select(*place, "total", "at", slots.alias("slot"))
+        .select(*place, "total", "at", steady.alias("steady"), (F.col("slot.theirs") == F.col("slot.ours")).alias("same"))
+        .groupBy(*place, "total", "at")
         .agg(F.coalesce(F.min("steady"), F.lit(True)).alias("steady"), F.coalesce(F.min("same"), F.lit(True)).alias("verbatim"))
     )
     held = (
         judged.groupBy(*place)
-        .agg(F.count_if(F.col("steady") | F.col("verbatim")).alias("runs"), F.min("verbatim").alias("verbatim"))
-        .where("runs > 0")
+        .agg(F.count_if(F.col("steady") | F.col("verbatim")).alias("runs"), F.min("verbatim").alias("verbatim"), F.max("total").alias("total"))
+        .where((F.col("runs") > 0) & (F.col("runs") >= LEAST_SHARE * F.col("total")))
         .select("doc_id", "item_id", "runs", "verbatim")
     )
     whole = _whole_items(texts, items.where(F.size("runs") == 0).select("item_id", "text"))

@@ -26,6 +26,8 @@ from wordflow.session import materialize
 MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 SPLIT_BYTES = 32 << 20
+#: Tasks that read an archive; with more ranges than that, each reads several.
+MOST_TASKS = 2000
 BUFFER = 1 << 20
 RECORD = (
     "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, "
@@ -181,7 +183,9 @@ def read_archive(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
                             rows, size = [], 0
                     yield _batch(rows, names)
 
-    return ranges.select("path", "start").repartition("path", "start").mapInArrow(read, RECORD)
+    # Ranges are tiny rows, which Spark would put into one task if it chose the number of tasks by their size.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.select("path", "start").repartition(tasks).mapInArrow(read, RECORD)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

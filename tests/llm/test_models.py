@@ -57,5 +57,13 @@ def test_base_score_and_tokens_match_counting(spark, monkeypatch, share):
     for i, own in tokens.items():
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 0.5) / scale) for w in own), rel_tol=1e-6)
-    unseen = [got[i] for i in range(40, 60)]
-    assert 0 > sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+
+
+def test_unseen_prose_scores_above_random_letters(spark):
+    rng = random.Random(4)
+    learned = [(i, prose(rng, "aa")) for i in range(200)]
+    real = [(1000 + i, prose(rng, "aa")) for i in range(20)]
+    noise = [(2000 + i, " ".join("".join(rng.choices("bcdfghjlmnpqrstvwxyz", k=6)) for _ in text.split())) for i, text in real]
+    frame = spark.createDataFrame(learned + real + noise, "doc_id long, text string")
+    got = {r.doc_id: r.score / r.n_tokens for r in score_texts(frame, frame.where("doc_id < 1000")).collect()}
+    assert min(got[i] for i, _ in real) > max(got[i] for i, _ in noise) + 1

@@ -54,7 +54,10 @@ def identifier_dictionary(documents: DataFrame, size: int = DICTIONARY_BYTES) ->
     """
     words = documents.select(F.explode(F.split("text", "[^A-Za-z_]+")).alias("word")).where("length(word) BETWEEN 4 AND 32")
     counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    top = counted.orderBy((F.col("n") * F.length("word")).desc(), "word").limit(size // 5).select("word").collect()
+    # At most size words can make up such a share, so no more are sorted, however many tasks count them.
+    share = (documents.agg(F.sum(F.length("text"))).first()[0] or 0) / size
+    counted = counted.withColumn("weight", F.col("n") * F.length("word")).where(F.col("weight") >= share)
+    top = counted.orderBy(F.desc("weight"), "word").limit(size // 5).select("word").collect()
     return " ".join(row.word for row in reversed(top)).encode()[-size:]
 
 

@@ -11,10 +11,10 @@ a suffix of what came before. A context of up to five bytes is remembered if
 
 Distributions are smoothed with those of the shorter context, down to the uniform one,
 so every spelling has a probability. A known token's probability mixes the tree's
-probability of its spelling in its place with the token's share of the corpus. As in
-the base score, by smoothed token frequencies alone, all unseen words are one token;
-its probability is the share of tokens seen once, the usual estimate of how much of a
-text is new.
+probability of its spelling in its place with the token's share of the corpus. An unseen
+word has the probability that a word is new, estimated by the share of tokens seen once,
+times that of its spelling. The base score, by smoothed token frequencies alone, takes all
+unseen words for one token instead, so it can be higher on texts with many of them.
 """
 
 from __future__ import annotations
@@ -257,7 +257,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             F.count("n").alias("more_known"),
             F.sum(F.log10((n + 0.5) / scale)).alias("more_base"),
             F.sum(
-                F.when(n > 0, F.log10(share * n + by_tree * F.pow(F.lit(10.0), "spelled"))).otherwise(math.log10(new))
+                F.when(n > 0, F.log10(share * n + by_tree * F.pow(F.lit(10.0), "spelled"))).otherwise(math.log10(new + by_tree) + F.col("spelled"))
             ).alias("more_score"),
         )
     )

@@ -117,3 +117,13 @@ def test_conform_keeps_nulls_as_float(demo):
     got = P.conform(people, "name string, salary float")
     assert got.schema.simpleString() == "struct<name:string,salary:float>"
     assert sorted(r.salary for r in got.collect() if r.salary is not None) == [3500.0, 5200.0]
+
+
+def test_sql_reports_leave_the_views_of_the_session_alone(spark, demo):
+    people, users = demo
+    spark.range(3).createOrReplaceTempView("people")
+    report = sql_reports.run_sql(spark, "SELECT count(*) AS n FROM people JOIN users USING (name)", {"people": people, "users": users})
+    assert report.first().n == 2
+    assert spark.table("people").count() == 3
+    assert not spark.catalog.tableExists("users")
+    spark.catalog.dropTempView("people")

@@ -297,3 +297,39 @@ def test_file_with_an_old_date_is_counted(spark, scratch):
     os.utime(late, (time.time() - 30 * 86400,) * 2)
     counts = L.batch_word_counts(line_stream(spark, landing), f"{scratch}/counts")
     assert rows_of(counts.collect()) == rows_of([(0, "new", 1), (1, "old", 1), (2, "newer", 1)])
+
+
+def test_rising_words_across_a_restart(spark, scratch):
+    # Made-up batches: b doubles its share exactly, c is new, d is frequent but steady, e is too rare.
+    batches = {
+        0: [row(1, "a a a a b b d d d d")],
+        1: [row(2, "b b b b c c"), row(3, "d d d d"), row(4, None)],
+        2: [row(5, "e " * 2 + "d " * 4)],
+    }
+    expected = [(1, "b", 4, 2), (2, "d", 4, 8)]
+
+    def rising():
+        return rows_of(S.rising_words(line_stream(spark, landing), f"{scratch}/rising", least=3, times=1.5).collect())
+
+    landing = land(os.path.join(scratch, "landing"), {0: batches[0]})
+    assert rising() == []
+    land(landing, {1: batches[1]})
+    assert rising() == rows_of(expected[:1])
+    land(landing, {2: batches[2]})
+    assert rising() == rows_of(expected)
+
+
+@pytest.mark.parametrize("stop_after", [0, 3])
+def test_running_count_goes_on_after_a_stop(spark, scratch, stop_after):
+    landing = land(os.path.join(scratch, "landing"), {b: [row(b, f"hello w{b}")] for b in range(8)})
+    first = L.running_word_counts(line_stream(spark, landing), f"{scratch}/run", stop_after=stop_after)
+    counted = {r.word: r.cnt for r in first.collect()}["hello"]
+    assert stop_after + 1 <= counted < 8
+    last = L.running_word_counts(line_stream(spark, landing), f"{scratch}/run")
+    assert {r.word: r.cnt for r in last.collect()} == {"hello": 8} | {f"w{b}": 1 for b in range(8)}
+
+
+def test_a_frequent_token_is_folded_before_the_shuffle(spark):
+    lines = spark.createDataFrame([(1, "a a b")] * 1000 + [(2, "a")], "batch_id long, value string").coalesce(1)
+    found = rows_of(S.folded_tokens(lines).collect())
+    assert found == rows_of([(1, "a", False, 2000), (1, "b", False, 1000), (2, "a", False, 1), (1, "", True, 3000), (2, "", True, 1)])

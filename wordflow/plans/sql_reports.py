@@ -1,7 +1,7 @@
 """Reports written in Spark SQL over named views.
 
 The text of each query is a constant here; :func:`run_sql` registers the given
-DataFrames as temporary views of the session and runs the text through Spark
+DataFrames as temporary views of the session for as long as it takes and runs the text through Spark
 SQL, so Catalyst plans it exactly like the DataFrame reports.
 """
 
@@ -41,10 +41,23 @@ def run_sql(
     views: Mapping[str, DataFrame],
     args: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Register ``views`` under their names and run ``text`` as Spark SQL."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args) if args else None)
+    """Register ``views`` under their names and run ``text`` as Spark SQL.
+
+    The names are bound when the text is analyzed. After that, the session's own views of
+    these names are as before.
+    """
+    temporary = {view.name.lower() for view in spark.catalog.listTables() if view.isTemporary}
+    own = {name: spark.table(name) for name in views if name.lower() in temporary}
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text, args=dict(args) if args else None)
+    finally:
+        for name in views:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def team_salary_report(spark: SparkSession, people: DataFrame, users: DataFrame) -> DataFrame:

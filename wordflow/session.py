@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -95,6 +96,9 @@ def conclude(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> D
         *steps, last = _written.pop() or [None]
     for path in steps:
         remove_written(spark, path)
+    # Shuffle files go when the driver's JVM finds that nothing refers to their jobs any more.
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
     if _written and last:
         _written[-1].append(last)
     return result

@@ -176,9 +176,13 @@ def running_word_counts(
     partitions: int | None = None,
     words: Callable[[str], Column] = raw_tokens,
     keep_snapshots: int | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Running word totals; the whole table is published after every batch.
 
+    With ``stop_after``, the run is stopped after the micro-batch of that number; the next
+    run on the same ``out_dir`` goes on from there.
+
     ``words`` maps the ``value`` column to the array of words a line counts:
     raw tokens by default, or for example
     :func:`wordflow.functions.text.line_words` for cleaned words of stored text
@@ -199,6 +203,7 @@ def running_word_counts(
         _checkpoint(out_dir),
         spark=stream.sparkSession,
         partitions=partitions,
+        stop_after=stop_after,
     )
     return snapshots.read(stream.sparkSession)
 

@@ -47,9 +47,14 @@ def run_available(
     spark: SparkSession | None = None,
     partitions: int | None = None,
     single_operator: bool = True,
+    stop_after: int | None = None,
 ) -> StreamingQuery:
     """Process everything available now, in micro-batches, then stop.
 
+    With ``stop_after``, the running query is stopped as soon as the micro-batch of that
+    number (from 0 since the checkpoint began) is committed. The next one may have begun by
+    then; it is given up and done again by the next run.
+
     Progress and state are kept under ``checkpoint``; running the same writer
     again on it continues with the first batch not yet committed. Given the
     session, the query starts with ``partitions`` state partitions and, unless
@@ -64,6 +69,11 @@ def run_available(
     else:
         query = writer.start()
     try:
+        while stop_after is not None and not query.awaitTermination(0.01):
+            progress = query.lastProgress
+            if progress and progress["batchId"] >= stop_after:
+                query.stop()
+                return query
         finished = query.awaitTermination(timeout_s)
     except StreamingQueryException as error:
         raise RuntimeError(f"stream on {checkpoint} failed: {error}") from error

@@ -15,9 +15,11 @@ written by Spark, not in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordflow.functions.text import raw_tokens
@@ -25,7 +27,7 @@ from wordflow.functions.time import wall_to_instant
 from wordflow.sinks.text import LAYOUTS, parse_counts
 from wordflow.streaming.line_counts import FEED_COLUMNS, FEED_DDL, _checkpoint, _write_by_batch
 from wordflow.streaming.runner import run_available
-from wordflow.streaming.tables import VersionedTable, read_epochs
+from wordflow.streaming.tables import VersionedTable, read_epochs, write_epoch
 from wordflow.session import child_names, path_exists
 
 # Longest run of consecutive totals emitted as one row; longer runs are split
@@ -35,23 +37,49 @@ RANGE_CHUNK = 4096
 RANGES_DDL = "batch_id bigint, word string, first bigint, last bigint"
 
 
+def folded_tokens(stream: DataFrame) -> DataFrame:
+    """Raw tokens as occurrences ``n`` per ``batch_id`` and ``word``, added up where the lines are read.
+
+    A frequent token thus sends one row per few thousand tokens to the task that keeps its
+    state. Each such bundle also says how many tokens it holds in all, as the row with ``every``.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = pa.Table.from_batches([batch])
+            for keys, every in ((["batch_id", "word"], False), (["batch_id"], True)):
+                counts = tokens.group_by(keys).aggregate([([], "count_all")])
+                words = [""] * len(counts) if every else counts.column("word")
+                columns = [counts.column("batch_id"), words, [every] * len(counts), counts.column("count_all")]
+                yield from pa.table(columns, names=["batch_id", "word", "every", "n"]).to_batches()
+
+    tokens = stream.select("batch_id", F.explode(raw_tokens("value")).alias("word"))
+    return tokens.mapInArrow(fold, "batch_id bigint, word string, every boolean, n bigint")
+
+
+def _per_batch(pdfs: Iterator[pd.DataFrame]) -> tuple[dict[int, int], pd.DataFrame | None]:
+    """Occurrences per receive batch, in order, and some of the rows."""
+    counts: dict[int, int] = {}
+    some = None
+    for pdf in pdfs:
+        if len(pdf):
+            some = pdf
+            for b, n in pdf.groupby("batch_id")["n"].sum().items():
+                counts[int(b)] = counts.get(int(b), 0) + int(n)
+    return dict(sorted(counts.items())), some
+
+
 def _occurrence_ranges(
     key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Totals ``first..last`` reached by one token's occurrences in this micro-batch."""
     word = key[0]
-    per_batch: dict[int, int] = {}
-    seed = 0
-    for pdf in pdfs:
-        if len(pdf) == 0:
-            continue
-        seed = int(pdf["seed"].iloc[0])
-        for b, n in pdf["batch_id"].value_counts().items():
-            per_batch[int(b)] = per_batch.get(int(b), 0) + int(n)
+    per_batch, some = _per_batch(pdfs)
+    seed = int(some["seed"].iloc[0]) if some is not None else 0
     total = int(state.get[0]) if state.exists else seed
     batches, firsts, lasts = [], [], []
-    for b in sorted(per_batch):
-        end = total + per_batch[b]
+    for b, n in per_batch.items():
+        end = total + n
         for start in range(total, end, RANGE_CHUNK):
             batches.append(b)
             firsts.append(start + 1)
@@ -97,9 +125,8 @@ def seeded_occurrence_counts(
     """
     spark = stream.sparkSession
     seeds = load_seed(seed, f"{out_dir}/seed")
-    tokens = stream.select("batch_id", F.explode(raw_tokens("value")).alias("word"))
-    seeded = tokens.join(seeds, "word", "left").select(
-        "batch_id", "word", F.coalesce("seed", F.lit(0)).cast("bigint").alias("seed")
+    seeded = folded_tokens(stream).where("NOT every").join(seeds, "word", "left").select(
+        "batch_id", "word", "n", F.coalesce("seed", F.lit(0)).cast("bigint").alias("seed")
     )
     ranges = seeded.groupBy("word").applyInPandasWithState(
         _occurrence_ranges,
@@ -127,6 +154,72 @@ def seeded_occurrence_counts(
     return text.select(F.col("batch_id").cast("bigint"), word, cnt)
 
 
+def _before_and_in_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How often a token occurs in each receive batch, and how often it did in all earlier ones.
+
+    State holds the last batch seen, the count in it and the count before it, so a batch that
+    comes in several parts goes on counting.
+    """
+    word, every = key
+    last, cnt, earlier = state.get if state.exists else (None, 0, 0)
+    rows = []
+    for b, n in _per_batch(pdfs)[0].items():
+        if last is None or b > last:
+            last, cnt, earlier = b, n, earlier + cnt
+        elif b == last:
+            cnt += n
+        else:
+            earlier += n
+            continue
+        rows.append((b, word, every, cnt, earlier))
+    if last is not None:
+        state.update((last, cnt, earlier))
+    yield pd.DataFrame(rows, columns=["batch_id", "word", "every", "cnt", "earlier_cnt"])
+
+
+def rising_words(
+    stream: DataFrame, out_dir: str, least: int = 5, times: float = 2, partitions: int | None = None
+) -> DataFrame:
+    """Tokens that are suddenly frequent, per receive batch: ``batch_id, word, cnt, earlier_cnt``.
+
+    A token rises in a batch if it occurs ``least`` times or more and its share of the
+    batch's tokens is at least ``times`` its share of the tokens of all earlier batches; the
+    comparison is exact. Batches before the first token report nothing. Each micro-batch
+    appends the totals it changed under ``<out_dir>/table``. Lines of a batch that land after
+    lines of a later one count as earlier tokens only.
+    """
+    table, schema = f"{out_dir}/table", "batch_id bigint, word string, every boolean, cnt bigint, earlier_cnt bigint"
+    totals = folded_tokens(stream).groupBy("word", "every").applyInPandasWithState(
+        _before_and_in_batch,
+        outputStructType=schema,
+        stateStructType="last bigint, cnt bigint, earlier bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+    def sink(df: DataFrame, epoch_id: int) -> None:
+        write_epoch(df.where(F.col("every") | (F.col("cnt") >= least)), table, epoch_id)
+
+    run_available(
+        totals.writeStream.outputMode("append").foreachBatch(sink),
+        _checkpoint(out_dir),
+        spark=stream.sparkSession,
+        partitions=partitions,
+    )
+    stored = read_epochs(stream.sparkSession, table, schema)
+    # A batch that came in parts has a growing count per token; the last one holds.
+    newest = stored.groupBy("batch_id", "word", "every").agg(F.max(F.struct("cnt", "earlier_cnt")).alias("t"))
+    every = newest.where("every").select("batch_id", F.col("t.cnt").alias("all"), F.col("t.earlier_cnt").alias("all_earlier"))
+    words = newest.where("NOT every").select("batch_id", "word", "t.cnt", "t.earlier_cnt")
+    ratio = Fraction(str(times))
+
+    def product(a: str, b: str, factor: int) -> Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)") * F.lit(factor)
+
+    rises = product("cnt", "all_earlier", ratio.denominator) >= product("earlier_cnt", "all", ratio.numerator)
+    return words.join(every, "batch_id").where((F.col("all_earlier") > 0) & rises).select("batch_id", "word", "cnt", "earlier_cnt")
+
+
 def _first_arrival(
     key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

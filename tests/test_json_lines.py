@@ -6,6 +6,7 @@ import os
 from tests.conftest import rows_of
 from wordflow.functions.json_values import person_values, value_paths
 from wordflow.sources import json_lines as J
+from wordflow.streaming.json_records import json_line_stream, load_person_stream
 
 # JSON lines made up for the test, covering the dirt the loader must handle.
 LINES = [
@@ -157,3 +158,16 @@ def test_integer_of_many_digits_is_still_json():
     from wordflow.functions.json_values import parse_object
 
     assert parse_object('{"salary": -' + "9" * 5000 + "}")["salary"] < -(2**63)
+
+
+def test_arriving_lines_load_like_a_batch_across_a_restart(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    lines = lines_df(spark)
+    for part in ("record_id < 4", "record_id >= 4"):
+        lines.where(part).write.mode("append").parquet(landing)
+        records = load_person_stream(json_line_stream(spark, landing, files_per_trigger=1), out)
+    batch = J.load_person_json(lines, os.path.join(scratch, "batch"))
+    assert records.columns == batch.records.columns
+    assert rows_of(records.collect()) == rows_of(batch.records.collect())
+    bad = spark.read.parquet(f"{out}/quarantine").drop("epoch")
+    assert rows_of(bad.collect()) == rows_of(batch.quarantine.collect())

@@ -150,6 +150,17 @@ def test_windowed_counts_drop_late_rows(spark, scratch):
     )
 
 
+def test_windows_per_feeder_share_one_watermark(spark, scratch):
+    rows = WINDOWED | {3: [row(7, "late", sent=1, received=50, source="feeder-2"), row(8, "a", sent=21, received=50, source="feeder-2")]}
+    feed = land(os.path.join(scratch, "landing"), rows)
+    got = L.windowed_word_counts(line_stream(spark, feed), os.path.join(scratch, "f"), by={"source": "string"})
+    assert got.columns == ["source", "window_start", "window_end", "word", "cnt"]
+    assert {(r.source, r.word, r.window_start) for r in got.collect()} == {
+        ("feeder-1", "a", minutes(0)), ("feeder-1", "b", minutes(0)), ("feeder-1", "a", minutes(20)),
+        ("feeder-1", "a", minutes(10)), ("feeder-2", "a", minutes(20)),
+    }
+
+
 def test_sliding_windows_count_each_row_twice(spark, scratch):
     feed = land(os.path.join(scratch, "landing"), {0: [row(1, "x", sent=7)]})
     got = L.windowed_word_counts(line_stream(spark, feed), os.path.join(scratch, "s"), "10 minutes", "5 minutes")

@@ -10,6 +10,7 @@ from wordflow.sources.files import read_lines
 from wordflow.streaming.intervals import interval_totals, start_interval_counts
 from wordflow.streaming.line_counts import running_word_counts
 from wordflow.streaming.sources import text_stream
+from wordflow.streaming.stateful import line_occurrence_totals
 from wordflow.streaming.tables import VersionedTable
 
 # Made-up file contents with the odd cases of landed text: CRLF line ends,
@@ -112,3 +113,12 @@ def test_interval_counts_run_until_stopped_and_go_on_after_a_restart(spark, scra
     query.processAllAvailable()
     query.stop()
     assert dict(interval_totals(spark, out).collect())["c"] == 2
+
+
+def test_line_totals_start_at_the_seed_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    seed = spark.createDataFrame([("a", 5), ("a", 1), ("never", 9)], "word string, cnt long")
+    for lines in (["a b\r", "a"], ["", "a  B", "   "]):
+        spark.createDataFrame([(line,) for line in lines], "value string").write.mode("append").text(landing)
+        got = line_occurrence_totals(text_stream(spark, landing, line_sep=None), seed, f"{out}/batches", out)
+    assert rows_of(got.collect()) == rows_of([("a", 7), ("a", 8), ("a", 9), ("b", 1), ("B", 1), ("", 1), ("", 2)])

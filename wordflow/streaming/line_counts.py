@@ -275,17 +275,18 @@ def new_words_per_batch(stream: DataFrame, out_dir: str, partitions: int | None
 # Event-time windows
 
 
-def _event_tokens(stream: DataFrame, delay: str | None) -> DataFrame:
+def _event_tokens(stream: DataFrame, delay: str | None, *keep: str) -> DataFrame:
     dated = stream.where(F.col("sent_ts").isNotNull()).select(
-        wall_to_instant("sent_ts").alias("event_time"), "value"
+        wall_to_instant("sent_ts").alias("event_time"), *keep, "value"
     )
     if delay is not None:
         dated = dated.withWatermark("event_time", delay)
-    return dated.select("event_time", F.explode(raw_tokens("value")).alias("word"))
+    return dated.select("event_time", *keep, F.explode(raw_tokens("value")).alias("word"))
 
 
-def _window_rows(df: DataFrame, window_col: str = "window") -> DataFrame:
+def _window_rows(df: DataFrame, window_col: str = "window", by: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
+        *by,
         instant_to_wall(F.col(f"{window_col}.start")).alias("window_start"),
         instant_to_wall(F.col(f"{window_col}.end")).alias("window_end"),
         "word",
@@ -300,6 +301,7 @@ def windowed_word_counts(
     slide: str | None = None,
     delay: str = "10 minutes",
     partitions: int | None = None,
+    by: dict[str, str] | None = None,
 ) -> DataFrame:
     """Raw-token counts per send-time window, with a watermark for late rows.
 
@@ -309,17 +311,21 @@ def windowed_word_counts(
     end and appended under ``<out_dir>/closed``. Windows still open when the
     input ends stay in the checkpointed state and are read from it, so the
     result covers all windows: ``window_start, window_end, word, cnt``.
+
+    ``by`` names further columns to count by, with their types, such as ``{"source":
+    "string"}``. They come first in the result; the watermark is common to all of them.
     """
     spark = stream.sparkSession
+    by = by or {}
     closed = f"{out_dir}/closed"
     checkpoint = _checkpoint(out_dir)
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    counts = _event_tokens(stream, delay).groupBy(win.alias("window"), "word").agg(
+    counts = _event_tokens(stream, delay, *by).groupBy(win.alias("window"), *by, "word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
     def sink(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(_window_rows(df), closed, epoch_id)
+        write_epoch(_window_rows(df, by=tuple(by)), closed, epoch_id)
 
     run_available(
         counts.writeStream.outputMode("append").foreachBatch(sink),
@@ -327,7 +333,8 @@ def windowed_word_counts(
         spark=spark,
         partitions=partitions,
     )
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, word string, cnt bigint"
+    keys = "".join(f"{name} {kind}, " for name, kind in by.items())
+    schema = f"{keys}window_start timestamp_ntz, window_end timestamp_ntz, word string, cnt bigint"
     emitted = read_epochs(spark, closed, schema)
     if not child_names(spark, f"{checkpoint}/state"):
         return emitted
@@ -336,9 +343,11 @@ def windowed_word_counts(
     still_open = _window_rows(
         state.select(
             F.col("key.window").alias("window"),
+            *[F.col("key").getField(name).alias(name) for name in by],
             F.col("key.word").alias("word"),
             F.col("value").getField(count_field).alias("cnt"),
-        )
+        ),
+        by=tuple(by),
     )
     return emitted.unionByName(still_open)
 

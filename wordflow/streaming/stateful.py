@@ -154,6 +154,18 @@ def seeded_occurrence_counts(
     return text.select(F.col("batch_id").cast("bigint"), word, cnt)
 
 
+def line_occurrence_totals(
+    lines: DataFrame, seed: DataFrame, prefix: str, out_dir: str, partitions: int | None = None
+) -> DataFrame:
+    """:func:`seeded_occurrence_counts` for plain text lines (``value``), which know no receive batch.
+
+    Each micro-batch writes its ``(word,cnt)`` lines to a folder of its own under ``prefix``.
+    Returns ``word, cnt``.
+    """
+    one_feed = lines.select("value", F.lit(0).cast("bigint").alias("batch_id"))
+    return seeded_occurrence_counts(one_feed, seed, prefix, out_dir, partitions).drop("batch_id")
+
+
 def _before_and_in_batch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """How often a token occurs in each receive batch, and how often it did in all earlier ones.
 

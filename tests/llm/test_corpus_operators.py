@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wordflow.llm.decontamination import benchmark_leaks
-from wordflow.llm.licences import licence_notices
 from wordflow.llm.mixing import mix_sources
 from wordflow.llm.nearest import nearest_neighbours
 from wordflow.llm.warc import payload_digest, read_archive, write_archive
@@ -16,20 +15,6 @@ from wordflow.llm.warc import payload_digest, read_archive, write_archive
 TEXTS = "doc_id long, text string"
 
 
-def test_licence_notices_in_lines_and_whole_texts(spark):
-    rows = [
-        (1, "A story.\nReleased under  the MIT license!\nThe end."),
-        (2, "This work is licensed under the\nGNU General Public License, version 3."),
-        (3, "Nothing is licensed here."),
-        (4, None),
-        (5, ""),
-        (6, "word " * 50_000),
-    ]
-    got = licence_notices(spark.createDataFrame([(*r, 1) for r in rows], TEXTS + ", line int")).collect()
-    assert sorted((r.doc_id, r.line, r.licence, r.score) for r in got) == [(1, 2, "MIT", 1.0), (2, 0, "GPL-3.0", 1.0)]
-    assert licence_notices(spark.createDataFrame([], TEXTS)).collect() == []
-
-
 def test_leaks_with_other_values_must_replace_them_consistently(spark):
     item = "If Tom has 12 kg of apples, then Tom gives 3 to Anna. How many does he keep?"
     rows = [

@@ -1,41 +1,28 @@
 """Licence notices in documents, by the overlap of word pairs with known notices.
 
-Every line, and the text as a whole, is normalised and compared with licence templates
-by the Dice coefficient of their word pairs: twice the number of pairs in common over
-the number of pairs in both. A text much shorter or longer than a
-template cannot reach the threshold, so most lines are ruled out by their size alone.
+A text is normalised to its words in lower case. Every stretch of it that could be a notice
+is compared with a licence template by the Dice coefficient of their distinct word pairs:
+twice the number of pairs in common over the number of pairs in both. Line ends don't
+matter, so a notice is found when wrapped, inside a longer line or inside a longer text.
+
+A stretch that reaches the threshold holds most of the template's pairs, and hence at least
+one of any choice of pairs that is larger than the rest. So only the most telling pairs of
+each template are looked for, and where one stands, the template is laid over the text.
+Stretches cut too short by the text's ends to reach the threshold are not compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import json
+import math
+import re
+from collections import Counter, defaultdict
 
-THRESHOLD = 0.8
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: Short notices as projects print them, and the full texts of short licences.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-        "provided that the above copyright notice and this permission notice appear in all copies."
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
+from wordflow.llm.licence_texts import LICENCE_TEXTS
+
+THRESHOLD = 0.8
 
 
 def plain_words(text: Column) -> Column:
@@ -44,53 +31,92 @@ def plain_words(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Pairs of neighbouring words, in order."""
     after = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
     pairs = F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+    return F.slice(pairs, F.lit(1), F.size(after))
+
+
+def _template(licence: str, text: str) -> dict:
+    words = re.findall(r"[^\W_]+", text.lower())
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    return {"licence": licence, "length": len(pairs), "pairs": list(dict.fromkeys(pairs)), "all": pairs}
+
+
+def telling_pairs(template: dict, threshold: float) -> dict[str, int]:
+    """Pairs of which every stretch that reaches the threshold holds at least one, and their places.
+
+    With d distinct pairs, a stretch shares at least ``threshold / (2 - threshold) * d`` of them,
+    so one more than the rest is enough. Pairs that stand once in the template are taken first, then long ones.
+    """
+    counts = Counter(template["all"])
+    most_missing = math.floor(len(counts) * (1 - threshold / (2 - threshold)) + 1e-9)
+    chosen = sorted(counts, key=lambda pair: (counts[pair], -len(pair), pair))[: most_missing + 1]
+    return {pair: template["all"].index(pair) for pair in chosen}
 
 
 def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = THRESHOLD) -> DataFrame:
-    """Licence notices found in ``text``: one row per document, licence and place.
+    """Licence notices found in ``text``: one row per document and place.
 
-    Returns ``doc_id``, ``line`` (from 1; 0 for the text as a whole, where it has
-    several lines), ``licence`` and ``score``, the best Dice coefficient with one of the
-    licence's templates, ``threshold`` at least. Only the licence that fits a place best
-    is reported; equal ones go to the first name. Null and empty texts have none.
+    Returns ``doc_id``, ``line`` and ``last_line`` (from 1) of the notice, ``licence`` and
+    ``score``, the Dice coefficient with the template that fits best, ``threshold`` at least. A notice
+    that begins in the first half of another one counts as the same place; there the best score
+    wins, then the longer template, then the first name. Null and empty texts have none, and
+    rows that share a ``doc_id`` are searched apart.
     """
-    notices = [(name, text) for name, texts in (templates or TEMPLATES).items() for text in texts]
-    words = plain_words(F.col("text"))
-    known = documents.sparkSession.createDataFrame(notices, "licence string, text string").select(
-        "licence", F.size(words).alias("n"), word_pairs(words).alias("pairs")
+    known = [_template(licence, text) for licence, texts in (templates or LICENCE_TEXTS).items() for text in texts]
+    known = [template for template in known if template["pairs"]]
+    anchors = defaultdict(list)
+    for number, template in enumerate(known):
+        for pair, place in telling_pairs(template, threshold).items():
+            anchors[pair].append({"template": number, "place": place})
+    if not anchors:
+        raise ValueError("templates must hold at least two words")
+    # As JSON, which Spark turns into one constant; single values would make the plan very long.
+    telling = F.from_json(F.lit(json.dumps(anchors)), "map<string, array<struct<template: int, place: int>>>")
+    kept = [{name: template[name] for name in ("licence", "length", "pairs")} for template in known]
+    templates_ = F.from_json(F.lit(json.dumps(kept)), "array<struct<licence: string, length: int, pairs: array<string>>>")
+
+    def once(name: str, value: Column) -> Column:
+        # Exploded from an array of one, so that the value isn't worked out anew at each use.
+        return F.explode(F.array(value)).alias(name)
+
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text")
+    pairs = texts.select("*", once("words", plain_words(F.col("text")))).select("doc_id", "text", once("pairs", word_pairs(F.col("words"))))
+    places = F.transform("pairs", lambda pair, at: F.when(pair.isin(*anchors), at))
+    found = pairs.select("*", once("places", F.filter(places, lambda at: at.isNotNull()))).where(F.size("places") > 0)
+
+    def starts(at: Column) -> Column:
+        return F.transform(F.element_at(telling, F.get("pairs", at)), lambda a: F.struct(a["template"].alias("template"), (at - a["place"]).alias("start")))
+
+    def compared(laid: Column) -> Column:
+        template = F.get(templates_, laid["template"])
+        first = F.greatest(laid["start"], F.lit(0))
+        end = F.least(laid["start"] + template["length"], F.size("pairs"))
+        own = F.slice("pairs", first + 1, end - first)
+        score = 2 * F.size(F.array_intersect(own, template["pairs"])) / (F.size(F.array_distinct(own)) + F.size(template["pairs"]))
+        # The stretch has at most end - first distinct pairs.
+        enough = end - first >= F.size(template["pairs"]) * threshold / (2 - threshold)
+        return F.struct(first.alias("first"), end.alias("end"), template["licence"].alias("licence"), F.when(enough, score).alias("score"))
+
+    laid = found.select("*", once("laid", F.array_distinct(F.flatten(F.transform("places", starts)))))
+    notices = laid.select("doc_id", "text", once("notices", F.filter(F.transform("laid", compared), lambda n: n["score"] >= threshold)))
+    numbers = F.transform(F.split("text", "\n"), lambda line, i: F.array_repeat(i + 1, F.size(plain_words(line))))
+    lined = notices.where(F.size("notices") > 0).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), "notices", once("line_of", F.flatten(numbers))
     )
-    # As literals, for Spark would work out the templates anew for every line.
-    known = known.collect()
-    sizes = [t.n for t in known]
-    known = [
-        F.struct(F.lit(t.licence).alias("licence"), F.lit(t.n).alias("n"), F.array(*map(F.lit, t.pairs)).alias("pairs"))
-        for t in known
-    ]
-    # n words score at most 2 (min - 1) / (n + m - 2) with a template of m words.
-    least = threshold / (2 - threshold)
-    fewest, most = max(1.0, least * (min(sizes) - 1)), (max(sizes) - 1) / least
-
-    def with_near_templates(words: Column) -> Column:
-        n = F.size(words) - 1
-        near = F.filter(F.array(*known), lambda t: ((t["n"] - 1) * least <= n) & (n * least <= t["n"] - 1))
-        return F.struct(words.alias("words"), F.when((n >= fewest) & (n <= most), near).alias("templates"))
-
-    lines = F.split("text", "\n")
-    parts = F.concat(F.array(F.when(F.size(lines) > 1, F.col("text"))), lines)
-    places = documents.where("text IS NOT NULL").select("doc_id", F.posexplode(parts).alias("line", "part"))
-    # Exploded, so that a part is split into words once for both its size and its pairs.
-    sized = places.select("doc_id", "line", F.explode(F.transform(F.array(plain_words(F.col("part"))), with_near_templates)).alias("own"))
-    pairs = sized.where(F.size("own.templates") > 0).select(
-        "doc_id", "line", F.size("own.words").alias("n"), word_pairs(F.col("own.words")).alias("pairs"), F.explode("own.templates").alias("template")
+    with_lines = F.transform(
+        "notices", lambda n: F.struct(n.alias("at"), F.get("line_of", n["first"]).alias("line"), F.get("line_of", n["end"]).alias("last_line"))
     )
-    score = 2 * F.size(F.array_intersect("pairs", "template.pairs")) / (F.col("n") + F.col("template.n") - 2)
-    scored = pairs.select("doc_id", "line", F.col("template.licence").alias("licence"), score.alias("score")).where(F.col("score") >= threshold)
+    rows = lined.select("doc_id", "row", F.inline(with_lines)).select("doc_id", "row", "at.*", "line", "last_line")
+
+    in_order = Window.partitionBy("row").orderBy("first", "end", "licence")
+    earlier_half = F.max((F.col("first") + F.col("end")) / 2).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") >= earlier_half, F.lit(True)).cast("int")
+    numbered = rows.withColumn("begins", begins).withColumn("place", F.sum("begins").over(in_order))
+    best = F.min(F.struct((-F.col("score")).alias("rank"), (F.col("first") - F.col("end")).alias("length"), "licence", "line", "last_line"))
     return (
-        scored.groupBy("doc_id", "line")
-        .agg(F.min(F.struct((-F.col("score")).alias("rank"), "licence")).alias("best"))
-        .select("doc_id", "line", "best.licence", (-F.col("best.rank")).alias("score"))
+        numbered.groupBy("row", "place")
+        .agg(F.first("doc_id").alias("doc_id"), best.alias("best"))
+        .select("doc_id", "best.line", "best.last_line", "best.licence", (-F.col("best.rank")).alias("score"))
     )

@@ -61,6 +61,17 @@ def remove_written(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move_file(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, made if missing. A file that was moved already is passed over; none is replaced."""
+    fs, source = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, source.getName())
+    if not fs.exists(source):
+        return
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} can't be moved to {folder}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

@@ -85,6 +85,13 @@ def test_schema_discovery_number_rules(spark):
     assert got == {"a": "bigint", "b": "double", "c": "boolean", "d": "array<array<bigint>>", "e": "struct<>"}
 
 
+def test_an_object_used_as_a_map_has_one_field_per_key(spark):
+    df = spark.range(3000).selectExpr("concat('{\"m\": {\"k', id, '\": ', id, '}, \"x', id % 2, '\": null}') AS line")
+    got = J.discover_json_schema(df).collect()
+    assert [(r.position, r.name) for r in got] == [(1, "m"), (2, "x0"), (3, "x1")]
+    assert got[0].type.count(":bigint") == 3000 and got[1].type == "string"
+
+
 def brute_force_profile(lines):
     counts = {}
     bad = 0

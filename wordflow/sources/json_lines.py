@@ -11,8 +11,9 @@ import json
 from collections import defaultdict
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from wordflow.functions.json_values import PERSON_FIELDS, json_value_paths, person_fields
@@ -98,34 +99,34 @@ def _type_of(path: tuple[str, ...], kinds: dict, children: dict) -> str:
     return "string"
 
 
-def discover_json_schema(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Schema of the JSON object lines: ``position, name, type, nullable``.
-
-    Each task lists the distinct (kind, path) pairs of its lines; only the
-    distinct pairs over the whole input, whose number is set by the shape of
-    the data and not by its size, reach the driver, which merges them into
-    types: bigint for 64-bit integers, double when some number is not one,
-    boolean, struct and array by the same rules inside, and string for strings
-    or mixed kinds. Top-level fields are ordered by name.
-    """
-    entries = (
-        lines.select(F.explode(json_value_paths(F.col(line))).alias("e"))
-        .distinct()
-        .collect()
-    )
+def _field_types(entries: pd.DataFrame) -> pd.DataFrame:
+    """Types of the top-level fields whose distinct (kind, path) pairs are given."""
     kinds: dict = defaultdict(set)
     children: dict = defaultdict(set)
-    for row in entries:
-        kind, *steps = json.loads(row.e)
+    for entry in entries["e"]:
+        kind, *steps = json.loads(entry)
         path = tuple(steps)
         kinds[path].add(kind)
         if steps[-1].startswith("."):
             children[path[:-1]].add(steps[-1][1:])
-    top = sorted(children.get((), ()))
-    rows = [(i + 1, name, _type_of(("." + name,), kinds, children), True) for i, name in enumerate(top)]
-    return lines.sparkSession.createDataFrame(
-        rows, "position int, name string, type string, nullable boolean"
-    )
+    names = sorted(children[()])
+    return pd.DataFrame({"name": names, "type": [_type_of(("." + name,), kinds, children) for name in names]}, dtype="object")
+
+
+def discover_json_schema(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Schema of the JSON object lines: ``position, name, type, nullable``.
+
+    Each task lists the distinct (kind, path) pairs of its lines. The distinct pairs of each
+    top-level field, no more than its type has parts, are then merged into that type, so
+    an object used as a map with very many keys never reaches the driver. Types are bigint for
+    64-bit integers, double when some number is not one, boolean, struct and array by the
+    same rules inside, and string for strings or mixed kinds. Top-level fields are ordered by name.
+    """
+    entries = lines.select(F.explode(json_value_paths(F.col(line))).alias("e")).distinct()
+    field = F.get(F.from_json("e", "array<string>"), F.lit(1))
+    types = entries.groupBy(field.alias("field")).applyInPandas(_field_types, "name string, type string")
+    position = F.row_number().over(Window.orderBy("name")).cast("int").alias("position")
+    return types.select(position, "name", "type", F.lit(True).alias("nullable"))
 
 
 def describe_schema(df: DataFrame) -> DataFrame:

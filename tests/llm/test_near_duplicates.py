@@ -95,7 +95,7 @@ def test_banded_distance_matches_full_table():
             assert within_edits(a, b, most) == (distance(a, b) <= most), (a, b, most)
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [{20: 1}, {20: 2}, {20: 1, 22: 2, 24: 3}])
 def test_lines_match_all_pairs(spark, edits):
     rng = random.Random(5)
     lines = ["", "", "short", "shore", "short"]
@@ -112,7 +112,8 @@ def test_lines_match_all_pairs(spark, edits):
 
     def linked(a, b):
         x, y = lines[a], lines[b]
-        return x == y or min(len(x), len(y)) >= 20 and distance(x, y) <= edits
+        shorter = min(len(x), len(y))
+        return x == y or distance(x, y) <= max((most for least, most in edits.items() if shorter >= least), default=0)
 
     expected = groups(range(len(lines)), linked)
     assert {i for i, r in got.items() if r.kept} == set(expected.values())

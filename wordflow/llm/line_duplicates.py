@@ -4,7 +4,7 @@ If a line can be turned into another by at most k edits, then of any k + 1 segme
 the one, at least one stands unchanged in the other, moved by k places at most. Lines
 are indexed under their own segments, with length and segment number, and look up the
 segments that shorter or equally long lines may have, at the few places where a match
-can still lead to k edits in all. Candidates are verified by a banded edit distance
+can still lead to k edits in all. How many edits are allowed grows with the shorter line. Candidates are verified by a banded edit distance
 that handles the whole band of a row at once, as bits.
 """
 
@@ -22,9 +22,15 @@ from wordflow.llm.linking import BLOOM_JOINS, linked_classes
 from wordflow.llm.textarrays import mix, parts, prefix_hashes, span_hashes, text_bytes
 from wordflow.session import materialize, session_conf
 
-EDITS = 1
-#: Shorter lines are linked with exact copies only; one edit can make another word of them.
-LEAST_CHARS = 20
+#: Edits allowed from a number of characters on. Shorter lines than these are linked with exact
+#: copies only; one edit can make another word of them.
+EDITS = {20: 1, 60: 2}
+
+
+def allowed_edits(length: np.ndarray, edits: dict[int, int]) -> np.ndarray:
+    """How many edits a line of each length may have."""
+    steps = sorted(edits)
+    return np.array([0, *(edits[step] for step in steps)])[np.searchsorted(steps, length, side="right")]
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -70,28 +76,32 @@ def _line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return prefix_hashes(mix(codes.astype(np.uint64) + np.uint64(1))), starts, ends, np.repeat(np.arange(len(per_row)), per_row)
 
 
-def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def segment_keys(
+    sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: dict[int, int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Index and look-up keys of lines: the lines' positions, their keys, and whether they are indexed under them."""
     length = ends - starts
-    for shorter in range(edits + 1):
-        other = length - shorter
-        size, longer = other // (edits + 1), edits + 1 - other % (edits + 1)
-        for i in range(edits + 1):
-            at = i * size + np.maximum(0, i - longer)
-            until = at + size + (i >= longer)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                fits = np.flatnonzero((other >= LEAST_CHARS) & (at + shift >= 0) & (until + shift <= length))
-                own = span_hashes(sums, (starts + at + shift)[fits], (starts + until + shift)[fits])
-                salt = mix((other[fits] * (edits + 1) + i).astype(np.uint64))
-                yield fits, mix(own ^ salt).view(np.int64), shorter == shift == 0
-
-
-def line_duplicates(documents: DataFrame, edits: int = EDITS) -> DataFrame:
+    for most in sorted({*edits.values()} - {0}):
+        for shorter in range(most + 1):
+            other = length - shorter
+            allowed = allowed_edits(other, edits) == most
+            size, longer = other // (most + 1), most + 1 - other % (most + 1)
+            for i in range(most + 1):
+                at = i * size + np.maximum(0, i - longer)
+                until = at + size + (i >= longer)
+                for shift in range(max(-i, shorter - (most - i)), min(i, shorter + most - i) + 1):
+                    fits = np.flatnonzero(allowed & (at + shift >= 0) & (until + shift <= length))
+                    own = span_hashes(sums, (starts + at + shift)[fits], (starts + until + shift)[fits])
+                    salt = mix((other[fits] * (most + 1) + i).astype(np.uint64))
+                    yield fits, mix(own ^ salt).view(np.int64), shorter == shift == 0
+
+
+def line_duplicates(documents: DataFrame, edits: dict[int, int] = EDITS) -> DataFrame:
     """One row per line of every text, with its class of equal and nearly equal lines.
 
-    Lines are separated by ``\\n``. Two lines are linked if they are equal, or if both
-    have 20 characters or more and at most ``edits`` edits lie between them; classes are
-    connected by links. Returns ``doc_id``, ``line_no`` (from 0), ``n_chars``,
+    Lines are separated by ``\\n``. Two lines are linked if they are equal, or if no more edits lie
+    between them than ``edits`` allows for the shorter one: it says how many are allowed from
+    which number of characters on. Classes are connected by links. Returns ``doc_id``, ``line_no`` (from 0), ``n_chars``,
     ``class_id``, ``copies`` (lines in the class) and ``kept`` (whether this is the
     first of them by ``doc_id`` and ``line_no``). Null texts have no lines, an empty text
     has one. Lines are told apart by a 64-bit hash. Rows without ``doc_id`` are left out.
@@ -140,13 +150,13 @@ def line_duplicates(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
     @pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(x, y, edits) for x, y in zip(a, b)])
+        return pd.Series(_linked(a.to_numpy(), b.to_numpy(), edits), dtype=bool)
 
     def across(left: pd.Series, right: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         met = _posted(left, edits).merge(_posted(right, edits), on="key", suffixes=("", "_right"))
         met = met[met["leads"] | met["leads_right"]][["line", "line_right"]].drop_duplicates()
         a, b = left.to_numpy(), right.to_numpy()
-        met = met[[within_edits(a[i], b[j], edits) for i, j in met.itertuples(index=False)]]
+        met = met[_linked(a[met["line"]], b[met["line_right"]], edits)]
         return met["line"].to_numpy(), met["line_right"].to_numpy()
 
     posted = texts.select("text").mapInArrow(postings, "key long, id long, leads boolean")
@@ -167,7 +177,13 @@ def line_duplicates(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def _posted(lines: pd.Series, edits: int) -> pd.DataFrame:
+def _linked(a: np.ndarray, b: np.ndarray, edits: dict[int, int]) -> np.ndarray:
+    """Whether each line of ``a`` is linked with the one of ``b`` beside it."""
+    most = allowed_edits(np.array([min(len(x), len(y)) for x, y in zip(a, b)], dtype=np.int64), edits)
+    return np.array([x == y or within_edits(x, y, int(k)) for x, y, k in zip(a, b, most)], dtype=bool)
+
+
+def _posted(lines: pd.Series, edits: dict[int, int]) -> pd.DataFrame:
     """Keys of a list of lines, as (key, line, leads)."""
     with np.errstate(over="ignore"):
         ends = np.cumsum(lines.str.len().to_numpy())

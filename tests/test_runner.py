@@ -13,6 +13,17 @@ def test_rocksdb_is_used_when_the_session_names_no_state_store(spark):
     assert spark.conf.get(STATE_STORE_PROVIDER, None) is None
 
 
+def test_state_has_no_more_partitions_than_cores(spark):
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        with state_partitions(spark, None):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+
+
 def test_a_state_store_named_by_the_session_is_kept(spark):
     spark.conf.set(STATE_STORE_PROVIDER, HDFS_STATE)
     try:

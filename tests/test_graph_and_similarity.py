@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from wordflow.operators import similarity
 from wordflow.operators.graph import cooccurrence_rank
 from wordflow.operators.similarity import near_duplicate_lines
 from wordflow.operators.vectors import word_vectors
@@ -69,3 +70,11 @@ def test_word_vectors_cover_the_vocabulary(spark):
     got = word_vectors(df, vector_size=8).collect()
     assert {r.word for r in got} == {"the", "cat", "sat", "on", "mat", "dog", "a", "solo"}
     assert all(len(r.vector) == 8 for r in got)
+
+
+def test_signatures_are_not_sent_to_the_buckets(spark):
+    signed = spark.createDataFrame([(1, [5, 6, 7, 8]), (2, [5, 6, 0, 0])], "text_id long, sig array<long>")
+    members = similarity.bucket_members(signed, bands=2, rows=2)
+    assert members.columns == ["text_id", "bucket"]
+    sizes = [r["count"] for r in members.groupBy("bucket").count().collect()]
+    assert sorted(sizes) == [1, 1, 2]

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 import pytest
 
-from tests.conftest import assert_same, duck_views
+from tests.conftest import assert_same, duck_views, rows_of
 from wordflow.operators import wordcount as W
 from wordflow.operators import wordcount_sql as S
 
@@ -151,3 +151,12 @@ def test_sum_by_key_on_line_items(spark, small_tables):
 
     con = duck_views({"lineitem": os.path.join(small_tables, "lineitem.parquet")})
     assert_same(quantity_by_return_flag(spark, small_tables), con, S.QUANTITY_BY_RETURN_FLAG_SQL)
+
+
+def test_words_are_counted_per_file_in_one_step(spark, capsys):
+    rows = [("f", "A a1  b\r"), ("f", "a"), ("g", "   "), ("g", ""), ("g", "B"), ("g", None)]
+    lines = spark.createDataFrame(rows, "path string, value string")
+    counts = W.word_counts_per_file(lines)
+    assert rows_of(counts.collect()) == rows_of([("f", "a", 3), ("f", "", 1), ("f", "b", 1), ("g", "", 1), ("g", "b", 1)])
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

@@ -4,7 +4,7 @@ Input is a DataFrame of stored lines with a string column (``value`` by
 default); per-file and per-day reports also use ``path`` and ``landed_ts``.
 Words follow :mod:`wordflow.functions.text`.
 
-Counting plan: raw tokens are counted first, then the distinct raw tokens are
+Counting plan (but for counts per file, see :func:`word_counts_per_file`): raw tokens are counted first, then the distinct raw tokens are
 cleaned and their counts summed per cleaned word. Both steps are hash
 aggregations with a map-side partial stage, so a very frequent word (or one
 file holding a large share of all lines) is folded on the map side before the
@@ -64,6 +64,16 @@ def word_counts(lines: DataFrame, by: Sequence[str | Column] = (), value: str =
     )
 
 
+def word_counts_per_file(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Cleaned word counts of every file: ``path, word, cnt``.
+
+    Lines are cleaned whole and words counted in one step. Within a file few raw tokens repeat, so
+    counting those first would only hold a second, larger table in each task's memory.
+    """
+    words = lines.select("path", F.explode(line_words(value)).alias("word"))
+    return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def _ranked(counts: DataFrame, k: int, partition: Sequence[str] = ()) -> DataFrame:
     """Top ``k`` rows by ``cnt`` descending, then ``word`` ascending, with ``rank``.
 

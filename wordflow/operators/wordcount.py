@@ -106,7 +106,7 @@ def top_words_per_file(lines: DataFrame, k: int = 10, value: str = "value") -> D
 
 def document_frequency(lines: DataFrame, value: str = "value") -> DataFrame:
     """Per cleaned word, the files it occurs in and its occurrences: ``word, files, cnt``."""
-    per_file = word_counts(lines, by=["path"], value=value)
+    per_file = word_counts_per_file(lines, value)
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("cnt").cast("bigint").alias("cnt")
     )

@@ -119,7 +119,7 @@ def tfidf_per_file(lines: DataFrame, value: str = "value") -> DataFrame:
     word)``. File totals and document frequencies are aggregations joined back
     on their keys, so no task holds a whole file or a whole word's postings.
     """
-    per_file = materialize(word_counts(lines, by=["path"], value=value), "tfidf-counts")
+    per_file = materialize(word_counts_per_file(lines, value), "tfidf-counts")
     file_totals = per_file.groupBy("path").agg(F.sum("cnt").alias("file_words"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     # Every file has at least one piece unless all its lines are blank, so the

@@ -98,7 +98,7 @@ def top_words(lines: DataFrame, k: int = 100, value: str = "value") -> DataFrame
 
 def top_words_per_file(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
     """The ``k`` most frequent cleaned words of every file: ``path, rank, word, cnt``."""
-    counts = word_counts(lines, by=["path"], value=value)
+    counts = word_counts_per_file(lines, value)
     return _ranked(counts, k, ["path"]).select(
         "path", F.col("rank").cast("int"), "word", "cnt"
     )

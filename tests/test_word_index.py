@@ -44,3 +44,7 @@ def test_no_lines(spark, scratch):
     index = WordIndex(spark, f"{scratch}/index")
     index.write(built(spark).where("line_id = 3"))
     assert word_positions(built(spark).where("line_id = 3")).collect() == []
+
+
+def test_positions_are_gathered_without_a_shuffle(spark):
+    assert "Exchange" not in word_positions(built(spark))._jdf.queryExecution().executedPlan().toString()

@@ -25,10 +25,23 @@ def word_positions(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row per non-empty cleaned word and line: ``word, line_id, path, line_no, positions``.
 
     ``positions`` are the word's numbers among the non-empty words of the line, from 1, ascending.
+    They are gathered where the line is read: its words are sorted, so that equal ones stand together.
     """
-    words = lines.select("line_id", "path", "line_no", F.posexplode(non_empty_words(value)).alias("at", "word"))
-    places = F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions")
-    return words.groupBy("word", "line_id", "path", "line_no").agg(places)
+    line = ["line_id", "path", "line_no"]
+    numbered = F.transform(non_empty_words(value), lambda word, i: F.struct(word.alias("word"), (i + 1).alias("at")))
+    words = lines.select(*line, F.sort_array(numbered).alias("words")).where(F.size("words") > 0)
+
+    def opens(i: Column) -> Column:
+        return (i == 1) | (F.get("words", i - 1)["word"] != F.get("words", i - 2)["word"])
+
+    def gathered(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), F.size("words") + 1)
+        places = F.transform(F.slice("words", start, end - start), lambda word: word["at"])
+        return F.struct(F.get("words", start - 1)["word"].alias("word"), places.alias("positions"))
+
+    starts = words.withColumn("starts", F.filter(F.sequence(F.lit(1), F.size("words")), opens))
+    found = starts.select(*line, F.explode(F.transform("starts", gathered)).alias("found"))
+    return found.select("found.word", *line, "found.positions")
 
 
 class WordIndex:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from wordflow.operators import similarity
-from wordflow.operators.graph import cooccurrence_rank
+from wordflow.operators.graph import cooccurrence_edges, cooccurrence_rank
 from wordflow.operators.similarity import near_duplicate_lines
 from wordflow.operators.vectors import word_vectors
 
@@ -78,3 +78,11 @@ def test_signatures_are_not_sent_to_the_buckets(spark):
     assert members.columns == ["text_id", "bucket"]
     sizes = [r["count"] for r in members.groupBy("bucket").count().collect()]
     assert sorted(sizes) == [1, 1, 2]
+
+
+def test_edges_are_counted_once_and_read_the_text_no_more(spark, scratch):
+    spark.createDataFrame([(x,) for x in LINES], "value string").write.parquet(f"{scratch}/lines")
+    edges = cooccurrence_edges(spark.read.parquet(f"{scratch}/lines"))
+    assert not any(scratch in name for name in edges.inputFiles())
+    found = {(r.src, r.dst): r.w for r in edges.collect()}
+    assert found["cat", "a"] == found["a", "cat"] == 1 and found["mat", "on"] == found["on", "mat"] == 3

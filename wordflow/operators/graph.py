@@ -6,9 +6,9 @@ either order. Ranks start at ``1/N`` and each update gives
 ``r'(v) = (1-d)/N + d * sum_u r(u) * w(u,v) / W(u)`` with ``W(u)`` the total
 weight at ``u``.
 
-Plan: the normalized edge list is built once, hash-partitioned by source word
-and stored as a reliable checkpoint. Each update joins it with the current
-ranks (co-partitioned, so the edges are not shuffled again) and sums the
+Plan: the normalized edge list is built once, hash-partitioned by source word,
+sorted by it and stored as a reliable checkpoint. Each update joins it with the current
+ranks (co-partitioned, so the edges are neither shuffled nor sorted again) and sums the
 contributions per target word with a map-side partial aggregation. Ranks are
 checkpointed every few updates to keep the lineage short; nothing is
 collected to the driver except the node count.
@@ -19,21 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wordflow.operators.wordcount import adjacent_pairs, non_empty_words
-from wordflow.session import shared_dir
+from wordflow.session import materialize, shared_dir
 
 
 def cooccurrence_edges(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Undirected adjacency weights as directed rows ``src, dst, w`` (both ways)."""
+    """Undirected adjacency weights as directed rows ``src, dst, w`` (both ways).
+
+    Each pair is counted once, in one order of its words, and stored before it is turned round.
+    """
     pairs = (
         lines
         .select(F.explode(adjacent_pairs(non_empty_words(value))).alias("p"))
         .select(F.col("p.first").alias("a"), F.col("p.second").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    return both.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    either = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("w"))
+    counted = materialize(either, "adjacent-words")
+    return counted.toDF("src", "dst", "w").unionByName(counted.toDF("dst", "src", "w"))
 
 
 def cooccurrence_rank(
@@ -53,6 +55,7 @@ def cooccurrence_rank(
         edges.join(weight, "src")
         .select("src", "dst", (F.col("w") / F.col("total")).alias("share"))
         .repartition(parts, "src")
+        .sortWithinPartitions("src")
         .checkpoint()
     )
     # Nodes come from the stored edge list, so the text is not read again.

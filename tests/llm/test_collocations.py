@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from wordflow.llm.collocations import collocations
+from wordflow.llm.collocations import collocations, count_phrases
 
 
 def brute_force(documents: list[tuple], top: int, least: int) -> list[tuple]:
@@ -58,3 +58,13 @@ def test_phrases_match_brute_force_however_narrow_the_frontier(spark, top, least
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counts_go_to_the_shuffle_once_and_tell_words_of_any_length_apart(spark, capsys):
+    words = ["é" * n + last for n in (0, 1, 3, 4, 7, 8, 15, 16, 17, 40) for last in "ab"]
+    texts = spark.createDataFrame([(" ".join(words[i:]), "en") for i in range(len(words))], "text string, lang string")
+    counted = count_phrases(texts.select("lang", "text"), 1)
+    counted.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert "Exchange hashpartitioning(w1" in steps[next(i for i, step in enumerate(steps) if "MapInArrow" in step) - 1]
+    assert sorted(r.n for r in counted.collect()) == list(range(1, len(words) + 1))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wordflow.llm.textarrays import LOWER, Words, mix, parts, text_bytes, word_hashes, words
+from wordflow.llm.textarrays import BYTE_CODES, LOWER, Words, mix, parts, prefix_hashes, span_hashes, text_bytes, words
 from wordflow.session import materialize
 
 LONGEST = 4
@@ -33,7 +33,9 @@ FRONTIER, WIDEN = 4, 8
 #: log2 of the bits that say which phrases a pass counts.
 BITS = 25
 #: Distinct phrases that a task counts before it passes them on.
-HELD = 250_000
+HELD = 500_000
+#: Bytes of text that are cut into words at a time: few enough for the arrays to stay in the processor's cache.
+PART = 1 << 18
 UNKNOWN = "und"
 
 W = [f"w{i + 1}" for i in range(LONGEST)]
@@ -41,6 +43,10 @@ W = [f"w{i + 1}" for i in range(LONGEST)]
 #: Lower-cased bytes; everything that ends a piece of text becomes a line feed.
 _PIECES = LOWER.copy()
 _PIECES[[*b".,;:!?", *range(10, 14)]] = 10
+#: Keeps the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+#: Words of more bytes than this are hashed byte by byte.
+_LONG_WORD = 32
 
 
 def _turned(hashes: np.ndarray, by: int) -> np.ndarray:
@@ -55,17 +61,54 @@ def _key_column(names: list[str]) -> Column:
     return key
 
 
+def _hashes(data: np.ndarray, found: Words) -> np.ndarray:
+    """A 64-bit hash of every word, taken eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    size = found.ends - found.starts
+
+    def bytes_at(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eight_from[starts] & _FIRST_BYTES[np.minimum(left, 8)]
+
+    hashes = mix(mix(bytes_at(found.starts, size)) + size.astype(np.uint64))
+    for done in range(8, _LONG_WORD, 8):
+        more = np.flatnonzero(size > done)
+        hashes[more] = mix(hashes[more] + mix(bytes_at(found.starts[more] + done, size[more] - done)))
+    long = np.flatnonzero(size > _LONG_WORD)
+    if len(long):
+        ends = np.cumsum(size[long])
+        starts = ends - size[long]
+        their_bytes = data[np.arange(ends[-1]) + np.repeat(found.starts[long] - starts, size[long])]
+        hashes[long] = span_hashes(prefix_hashes(BYTE_CODES[their_bytes]), starts, ends)
+    return hashes
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in it each run of a key starts.
+
+    Places are sorted along with the first bits of the keys, which is much faster than sorting places by
+    key. Where two keys begin alike, one of them can have more than one run.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    together = keys[order]
+    return order, np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), dtype=bool), together[1:] != together[:-1]]))
+
+
 class Pieces:
     """The words of a text column, and which of them follow one another within a piece."""
 
     def __init__(self, column: pa.Array) -> None:
         data, offsets = text_bytes(column)
-        self.data = _PIECES[data]
+        self.data = np.frombuffer(data.tobytes().translate(_PIECES.tobytes()), dtype=np.uint8)
         self.found: Words = words(self.data, offsets)
-        self.hashes = word_hashes(self.data, self.found)
-        piece = np.cumsum(self.data == 10)[self.found.starts]
+        self.hashes = _hashes(self.data, self.found)
         self.row = np.repeat(np.arange(len(column)), np.diff(self.found.first))
-        self.follows = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
+        # One more than there are words, so that whatever ends before the first word or after the last one has a place.
+        follows = np.ones(len(self.hashes) + 1, dtype=bool)
+        follows[np.searchsorted(self.found.starts, np.flatnonzero(self.data == 10))] = False
+        follows[self.found.first] = False
+        self.follows = follows[1:-1]
 
     def starts(self, size: int) -> np.ndarray:
         """Where phrases of ``size`` words start."""
@@ -110,9 +153,9 @@ def count_phrases(texts: DataFrame, size: int, every: Bitmap | None = None, some
         def counted() -> Iterator[pa.RecordBatch]:
             nonlocal held
             rows = np.concatenate(held, axis=1) if held else np.zeros((size + 3, 0), dtype=np.uint64)
-            _, first, which = np.unique(rows[0], return_index=True, return_inverse=True)
-            merged = rows[:, first]
-            merged[-1] = np.bincount(which, rows[-1], len(first)).astype(np.uint64)
+            order, runs = _runs(rows[0])
+            merged = rows[:, order[runs]]
+            merged[-1] = np.add.reduceat(rows[-1][order], runs) if len(runs) else 0
             held = [merged]
             if merged.shape[1] > HELD or done:
                 held = []
@@ -123,7 +166,7 @@ def count_phrases(texts: DataFrame, size: int, every: Bitmap | None = None, some
 
         done = False
         with np.errstate(over="ignore"):
-            for part in parts(batches):
+            for part in parts(batches, size=PART):
                 own = Pieces(part.column(1))
                 starts = own.starts(size)
                 for bitmap, all_of_them in ((every, True), (some, False)):
@@ -131,15 +174,19 @@ def count_phrases(texts: DataFrame, size: int, every: Bitmap | None = None, some
                         inside = [bitmap.holds(own.keys(starts + i, bitmap.size)) for i in range(size - bitmap.size + 1)]
                         starts = starts[np.logical_and.reduce(inside) if all_of_them else np.logical_or.reduce(inside)]
                 code = np.array([langs.setdefault(lang, len(langs)) for lang in part.column(0).to_pylist()], dtype=np.uint64)[own.row[starts]]
-                keys, first, n = np.unique(mix(own.keys(starts, size) ^ mix(code)), return_index=True, return_counts=True)
-                held.append(np.stack([keys, code[first], *(own.hashes[starts[first] + i] for i in range(size)), n.astype(np.uint64)]))
+                keys = mix(own.keys(starts, size) ^ mix(code))
+                order, runs = _runs(keys)
+                first, n = order[runs], np.diff(runs, append=len(keys))
+                held.append(np.stack([keys[first], code[first], *(own.hashes[starts[first] + i] for i in range(size)), n.astype(np.uint64)]))
                 if sum(h.shape[1] for h in held) > 2 * HELD:
                     yield from counted()
             done = True
             yield from counted()
 
     schema = ", ".join(["lang string", *(f"{w} long" for w in W[:size]), "n long"])
-    return texts.mapInArrow(count, schema).groupBy("lang", *W[:size]).agg(F.sum("n").alias("n"))
+    # Tasks have added up what they can. Trying again before the shuffle would cost more than it saves.
+    counted_parts = texts.mapInArrow(count, schema).repartition(*W[:size])
+    return counted_parts.groupBy("lang", *W[:size]).agg(F.sum("n").alias("n"))
 
 
 def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -149,9 +196,11 @@ def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         with np.errstate(over="ignore"):
-            for part in parts(batches):
+            for part in parts(batches, size=PART):
                 own = Pieces(part.column(1))
-                hashes, first = np.unique(own.hashes, return_index=True)
+                order, runs = _runs(own.hashes)
+                first = order[runs]
+                hashes = own.hashes[first]
                 inside = bitmap.holds(hashes)
                 new = [(h, i) for h, i in zip(hashes[inside].view(np.int64).tolist(), first[inside]) if h not in seen]
                 seen.update(h for h, _ in new)

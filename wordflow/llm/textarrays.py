@@ -16,8 +16,6 @@ import pyarrow as pa
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-IS_SPACE = np.zeros(256, dtype=bool)
-IS_SPACE[[32, *range(9, 14)]] = True
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -104,7 +102,8 @@ class Words:
 
 def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Find all words; ``first[i]:first[i + 1]`` are those of row ``i``."""
-    inside = ~IS_SPACE[data]
+    # Neither space nor U+0009 to U+000D; smaller bytes than 9 turn into large ones.
+    inside = (data != 32) & (data - np.uint8(9) > 4)
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]

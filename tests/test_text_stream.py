@@ -3,6 +3,8 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from tests.conftest import rows_of
 from wordflow.functions.text import line_words
 from wordflow.operators.wordcount import word_counts
@@ -122,3 +124,12 @@ def test_line_totals_start_at_the_seed_once(spark, scratch):
         spark.createDataFrame([(line,) for line in lines], "value string").write.mode("append").text(landing)
         got = line_occurrence_totals(text_stream(spark, landing, line_sep=None), seed, f"{out}/batches", out)
     assert rows_of(got.collect()) == rows_of([("a", 7), ("a", 8), ("a", 9), ("b", 1), ("B", 1), ("", 1), ("", 2)])
+
+
+def test_many_tasks_write_the_totals_of_a_frequent_token(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land(landing, ["a " * 50_000])
+    seed = spark.createDataFrame([("a", 5)], "word string, cnt long")
+    got = line_occurrence_totals(text_stream(spark, landing, line_sep=None), seed, f"{out}/batches", out)
+    assert got.select(F.input_file_name()).distinct().count() > 1
+    assert got.agg(F.min("cnt"), F.max("cnt"), F.count_distinct("cnt")).first() == (6, 50_005, 50_000)

@@ -13,13 +13,9 @@ LAYOUTS = {
     "tuple": lambda w, c: F.concat(F.lit("("), w, F.lit(","), c.cast("string"), F.lit(")")),
 }
 
-# Patterns that read the layouts back; words may hold commas, so the count is
-# taken from the end of the line.
-PARSERS = {
-    "csv": ("(?s)^(.*),(-?[0-9]+)$", 1, 2),
-    "arrow": ("(?s)^(-?[0-9]+) : (.*)$", 2, 1),
-    "tuple": ("(?s)^\\((.*),(-?[0-9]+)\\)$", 1, 2),
-}
+# Text before, between and after the two parts of a line, and whether the count comes first. Words may hold
+# all of these, so lines are cut at the end where the count stands.
+PARTS = {"csv": ("", ",", "", False), "arrow": ("", " : ", "", True), "tuple": ("(", ",", ")", False)}
 
 
 def format_counts(df: DataFrame, layout: str = "csv", word: str = "word", cnt: str = "cnt") -> DataFrame:
@@ -32,11 +28,14 @@ def format_counts(df: DataFrame, layout: str = "csv", word: str = "word", cnt: s
 
 def parse_counts(value: Column, layout: str = "csv") -> tuple[Column, Column]:
     """``(word, cnt)`` columns parsed from lines in ``layout``."""
-    pattern, wi, ci = PARSERS[layout]
-    return (
-        F.regexp_extract(value, pattern, wi).alias("word"),
-        F.regexp_extract(value, pattern, ci).cast("bigint").alias("cnt"),
-    )
+    before, between, after, count_first = PARTS[layout]
+    value = F.col(value) if isinstance(value, str) else value
+    cnt = F.substring_index(value, between, 1 if count_first else -1)
+    rest = F.char_length(value) - F.char_length(cnt) - len(before + between)
+    word = F.substr(value, F.char_length(cnt) + len(between) + 1 if count_first else F.lit(len(before) + 1), rest)
+    if after:
+        cnt = F.rtrim(cnt, F.lit(after))
+    return word.alias("word"), cnt.cast("bigint").alias("cnt")
 
 
 def write_lines(df: DataFrame, prefix: str, run_ms: int | None = None) -> str:
